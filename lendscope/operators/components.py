@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.session import checkpoint_root
+
 
 def _normalized(pairs: DataFrame) -> DataFrame:
     return (
@@ -49,6 +51,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     Nodes compare as their values (strings in byte order). Self-loops and NULL
     endpoints are ignored; only nodes with at least one edge appear.
     """
+    checkpoint_root(edges.sparkSession)
     current = _normalized(
         edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(F.col(src).alias("a"), F.col(dst).alias("b"))
     ).checkpoint()

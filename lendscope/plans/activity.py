@@ -27,7 +27,7 @@ from lendscope.operators.components import connected_components
 from lendscope.operators.shares import share_of_group
 from lendscope.operators.trailing import trailing_sums
 from lendscope.plans.deciles import depositor_days, user_deposit_deciles
-from lendscope.plans.positions import in_range
+from lendscope.plans.positions import depositors, in_range, position_values, user_totals
 from lendscope.sources.tables import Tables
 
 
@@ -135,10 +135,15 @@ def interaction_counts_by_kind_query(spark: SparkSession, root: str) -> DataFram
     return interaction_counts_by_kind(Tables.at(spark, root).events)
 
 
+def snapshot_activity(positions: DataFrame, events: DataFrame, day: dt.date = DEFAULT_SNAPSHOT_DAY) -> DataFrame:
+    """Depositors of ``day`` with decile, six-month event count and band."""
+    deciles = user_deposit_deciles(depositors(user_totals(in_range(positions, day, day))))
+    return depositor_activity(deciles, interaction_counts(events, day))
+
+
 def _snapshot_activity(spark: SparkSession, root: str, day: dt.date = DEFAULT_SNAPSHOT_DAY) -> DataFrame:
     t = Tables.at(spark, root)
-    deciles = user_deposit_deciles(depositor_days(t.balances, t.reserves, day, day))
-    return depositor_activity(deciles, interaction_counts(t.events, day))
+    return snapshot_activity(position_values(t.balances, t.reserves, day, day), t.events, day)
 
 
 def depositor_activity_query(spark: SparkSession, root: str) -> DataFrame:

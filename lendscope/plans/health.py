@@ -27,7 +27,15 @@ from lendscope.config import (
 from lendscope.functions import band_label, health_factor
 from lendscope.operators.shares import share_of_group
 from lendscope.plans.emode import attach_emode, effective_thresholds, emode_intervals
-from lendscope.plans.positions import account_day_sums, clean_reserves, in_range, position_values
+from lendscope.plans.deciles import user_deposit_deciles
+from lendscope.plans.positions import (
+    account_day_sums,
+    clean_reserves,
+    depositors,
+    in_range,
+    position_values,
+    user_totals,
+)
 from lendscope.sources.tables import Tables
 
 
@@ -92,6 +100,23 @@ def debt_by_health_band(hf_rows: DataFrame) -> DataFrame:
     return sums.select("day", "category", "depositors", "debt_usd", "deposit_usd", "weighted_collateral_usd", ratio.alias("debt_ratio"))
 
 
+def health_bands_by_decile(hf_rows: DataFrame, deciles: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Depositors per (keys..., decile, band): ``hf`` (a count) and ``hf_ratio``,
+    its fraction of the decile."""
+    joined = hf_rows.join(deciles.select("day", "user_address", "decile"), ["day", "user_address"])
+    counts = joined.groupBy(*keys, "decile", "category").agg(F.count(F.lit(1)).alias("hf"))
+    return counts.select(*keys, "decile", "category", "hf", share_of_group("hf", [*keys, "decile"]).alias("hf_ratio"))
+
+
+def health_by_decile(positions: DataFrame, emode: DataFrame, start: dt.date, stop: dt.date, keys: tuple[str, ...]) -> DataFrame:
+    """Health bands per deposit decile for every day of ``[start, stop]``, with
+    e-mode state from the whole file history."""
+    rows = in_range(positions, start, stop)
+    hf = health_factors(weighted_totals(rows, emode, start, stop, None))
+    deciles = user_deposit_deciles(depositors(user_totals(rows)))
+    return health_bands_by_decile(hf, deciles, keys)
+
+
 def at_risk_accounts(hf_rows: DataFrame) -> DataFrame:
     """Depositor-days with a health factor strictly below 1, with their shortfall."""
     return hf_rows.where(F.col("hf") < 1).select(
@@ -197,6 +222,18 @@ def debt_by_health_band_over_time_query(spark: SparkSession, root: str) -> DataF
     return debt_by_health_band(_hf(spark, root, DEFAULT_START))
 
 
+def health_bands_by_decile_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    day = DEFAULT_SNAPSHOT_DAY
+    return health_by_decile(position_values(t.balances, t.reserves, day, day), t.emode, day, day, ())
+
+
+def health_bands_by_decile_over_time_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    positions = position_values(t.balances, t.reserves, DEFAULT_START, DEFAULT_STOP)
+    return health_by_decile(positions, t.emode, DEFAULT_START, DEFAULT_STOP, ("day",))
+
+
 def largest_deposit_asset(balances: DataFrame, reserves: DataFrame, day: dt.date, factor: float) -> DataFrame:
     """``asset, factor``: the asset holding the most USD deposits on ``day``."""
     by_asset = position_values(balances, reserves, day, day).groupBy("asset").agg(F.sum("deposit_usd").alias("_dep"))

@@ -6,6 +6,7 @@ observation among all files dated up to that day.
 
 from __future__ import annotations
 
+from lendscope.plans.deciles_sql import decile_ctes
 from lendscope.plans.positions_sql import RESERVES_CTE, TOTALS_CTE, VALUED_CTE, with_ctes
 
 START = "DATE '2025-05-01'"
@@ -157,3 +158,18 @@ HEALTH_BANDS_PRICE_SHOCK_SQL = with_ctes(
     *hf_ctes(None)[1:],
 ).replace(f"BETWEEN {START} AND {STOP}", "BETWEEN DATE '2025-06-30' AND DATE '2025-06-30'") + """SELECT category, accounts, accounts / SUM(accounts) OVER () AS share
 FROM (SELECT category, CAST(COUNT(*) AS BIGINT) AS accounts FROM hfb GROUP BY category)"""
+
+
+def _by_decile_sql(day_filter: str, keys: str) -> str:
+    ctes = with_ctes(*decile_ctes(day_filter), *hf_ctes(None)[2:]).replace(
+        f"BETWEEN {START} AND {STOP}", day_filter
+    )
+    return ctes + f"""SELECT {keys}, category, hf, hf / SUM(hf) OVER (PARTITION BY {keys}) AS hf_ratio FROM (
+    SELECT {', '.join('h.' + k if k == 'day' else 'd.' + k for k in keys.split(', '))}, h.category, CAST(COUNT(*) AS BIGINT) AS hf
+    FROM hfb h JOIN dec d USING (day, user_address) GROUP BY ALL
+)"""
+
+
+HEALTH_BANDS_BY_DECILE_SQL = _by_decile_sql("= DATE '2025-06-30'", "decile")
+
+HEALTH_BANDS_BY_DECILE_OVER_TIME_SQL = _by_decile_sql(f"BETWEEN {START} AND {STOP}", "day, decile")
