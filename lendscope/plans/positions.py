@@ -53,6 +53,24 @@ def clean_reserves(reserves: DataFrame) -> DataFrame:
     return checked.where("_ok").drop("_ok").withColumn("liq_threshold", F.col("liq_threshold_bps") * F.lit(BPS))
 
 
+def parsed_reserves(reserves: DataFrame, start: dt.date | None = None, stop: dt.date | None = None) -> DataFrame:
+    """Clean reserves of ``[start, stop]`` with both indices parsed to double.
+
+    Parsing (and checking) the indices here, on one row per day and asset,
+    spares the balance rows from doing it once per position.
+    """
+    res = in_range(clean_reserves(reserves), start, stop)
+    return res.select(
+        "day",
+        "asset",
+        checked_digits(F.col("liquidity_index"), "liquidityIndex").alias("_liq_index"),
+        checked_digits(F.col("borrow_index"), "variableBorrowIndex").alias("_borrow_index"),
+        "price_usd",
+        "liq_threshold",
+        F.lit(True).alias("_reserve"),
+    )
+
+
 def position_values(
     balances: DataFrame,
     reserves: DataFrame,
@@ -68,12 +86,12 @@ def position_values(
     NaN price gives NULL values.
     """
     bal = in_range(balances, start, stop)
-    res = bounded_broadcast(in_range(clean_reserves(reserves), start, stop).withColumn("_reserve", F.lit(True)))
+    res = bounded_broadcast(parsed_reserves(reserves, start, stop))
     joined = bal.join(res, ["day", "asset"], "left")
     missing = F.col("_reserve").isNull()
     fail_missing = F.raise_error(F.concat(F.lit("balance row without reserve row: "), F.col("asset")))
-    liq_index = F.when(missing, fail_missing).otherwise(checked_digits(F.col("liquidity_index"), "liquidityIndex"))
-    borrow_index = F.when(missing, fail_missing).otherwise(checked_digits(F.col("borrow_index"), "variableBorrowIndex"))
+    liq_index = F.when(missing, fail_missing).otherwise(F.col("_liq_index"))
+    borrow_index = F.when(missing, fail_missing).otherwise(F.col("_borrow_index"))
     cols = [
         F.col("day"),
         F.col("user_address"),
