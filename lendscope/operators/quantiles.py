@@ -133,6 +133,49 @@ def approx_quantile_cuts(
     )
 
 
+def approx_linear_cuts(
+    values: DataFrame, groups: Sequence[str], value_col: str, steps: int = 10, grid: int = 2000
+) -> DataFrame:
+    """Cuts by the exact linear rule, with the list entries read from a sketch.
+
+    One mergeable sketch per group answers ``grid`` fixed quantiles; the
+    entries ``x[floor(h)]`` and ``x[floor(h) + 1]`` of the exact rule are read
+    at the grid point nearest their rank, then interpolated as the exact cuts
+    are. Groups of up to ``grid / 2`` values get the exact cuts; beyond that a
+    looked-up entry is off by at most ``n / grid`` ranks plus the sketch error.
+    """
+    groups = list(groups)
+    x = F.col(value_col).cast("double")
+    probs = [j / grid for j in range(1, grid + 1)]
+    stats = (
+        values.where(x.isNotNull())
+        .groupBy(*groups)
+        .agg(
+            F.count(x).alias("_n"),
+            F.min(x).alias("_min"),
+            F.max(x).alias("_max"),
+            F.percentile_approx(x, probs, 10 * grid).alias("_grid"),
+        )
+    )
+    ks = stats.select(*groups, "_n", "_min", "_max", "_grid", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
+    num = (F.col("_n") - 1) * F.col("k")
+    lo = F.floor(num / steps)
+    frac = (num % steps).cast("double") / steps
+
+    def entry(pos):
+        j = F.round((pos + 0.5) * grid / F.col("_n")).cast("int")
+        return F.element_at(F.col("_grid"), F.least(F.greatest(j, F.lit(1)), F.lit(grid)))
+
+    x_lo, x_hi = entry(lo), entry(lo + 1)
+    cut = (
+        F.when(F.col("k") == 0, F.col("_min"))
+        .when(F.col("k") == steps, F.col("_max"))
+        .when(frac == 0, x_lo)
+        .otherwise(x_lo + frac * (x_hi - x_lo))
+    )
+    return ks.select(*groups, F.col("k").cast("int").alias("k"), cut.alias("cut"))
+
+
 def bucket_by_cuts(values: DataFrame, cuts: DataFrame, groups: Sequence[str], value_col: str, out_col: str = "decile", steps: int = 10) -> DataFrame:
     """``1 + number of inner cuts (k = 1..steps-1) at or below the value``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.config import DECILE_STEPS, DEFAULT_START, DEFAULT_STOP
-from lendscope.operators.quantiles import approx_quantile_cuts, bucket_by_cuts, exact_quantile_cuts
+from lendscope.operators.quantiles import approx_linear_cuts, approx_quantile_cuts, bucket_by_cuts, exact_quantile_cuts
 from lendscope.plans.positions import depositors, in_range, position_values, user_totals
 from lendscope.sources.tables import Tables
 
@@ -47,9 +47,9 @@ def approx_deposit_cuts(depositor_totals: DataFrame, eps: float = 0.01) -> DataF
     return approx_quantile_cuts(depositor_totals, ["day"], "deposit_usd", steps=DECILE_STEPS, eps=eps)
 
 
-def approx_user_deposit_deciles(depositor_totals: DataFrame, eps: float = 0.001) -> DataFrame:
-    """Deciles from approximate cuts; equal deposits share a decile."""
-    cuts = approx_deposit_cuts(depositor_totals, eps)
+def approx_user_deposit_deciles(depositor_totals: DataFrame, grid: int = 2000) -> DataFrame:
+    """Deciles from sketch-read cuts (one bounded sketch per day); equal deposits share a decile."""
+    cuts = approx_linear_cuts(depositor_totals, ["day"], "deposit_usd", steps=DECILE_STEPS, grid=grid)
     return bucket_by_cuts(
         depositor_totals.select("day", "user_address", "deposit_usd"), cuts, ["day"], "deposit_usd", steps=DECILE_STEPS
     )
