@@ -176,13 +176,23 @@ def approx_linear_cuts(
     return ks.select(*groups, F.col("k").cast("int").alias("k"), cut.alias("cut"))
 
 
-def bucket_by_cuts(values: DataFrame, cuts: DataFrame, groups: Sequence[str], value_col: str, out_col: str = "decile", steps: int = 10) -> DataFrame:
+def bucket_by_cuts(
+    values: DataFrame,
+    cuts: DataFrame,
+    groups: Sequence[str],
+    value_col: str,
+    out_col: str = "decile",
+    steps: int = 10,
+    broadcast_cuts: bool = True,
+) -> DataFrame:
     """``1 + number of inner cuts (k = 1..steps-1) at or below the value``.
 
     A value equal to a cut takes the higher bucket, equal values share one,
-    and the group maximum always lands in the top bucket. ``cuts`` holds one
-    row per group and ``k``; it is folded to one row per group before the join,
-    which AQE broadcasts once its size is known.
+    and the group maximum always lands in the top bucket. ``cuts`` is folded
+    to one row of ``steps - 1`` numbers per group. With groups that are days,
+    that table is bounded by the calendar, not by the data, and is broadcast
+    so the values are never shuffled by group; pass ``broadcast_cuts=False``
+    for groups that grow with the data.
     """
     groups = list(groups)
     inner = (
@@ -192,4 +202,6 @@ def bucket_by_cuts(values: DataFrame, cuts: DataFrame, groups: Sequence[str], va
     )
     x = F.col(value_col)
     bucket = F.lit(1) + F.size(F.filter(F.col("_cuts"), lambda c: x >= c))
+    if broadcast_cuts:
+        inner = F.broadcast(inner)
     return values.join(inner, groups, "left").withColumn(out_col, bucket.cast("int")).drop("_cuts")
