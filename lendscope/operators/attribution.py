@@ -59,11 +59,3 @@ def pair_contributions(items: DataFrame, keys: Sequence[str], item: str, from_co
         is_null.alias("amount_is_null"),
         known.alias("amount_known"),
     )
-
-
-def sum_propagating_null(value: str, is_null: str) -> tuple:
-    """Aggregates for a sum that is NULL when any input is flagged NULL."""
-    return (
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("_sum"),
-        F.max(F.col(is_null)).alias("_any_null"),
-    )

@@ -31,8 +31,9 @@ def _collapsed(values: DataFrame, groups: Sequence[str], value_col: str, weight_
     )
 
 
-def _ranked(collapsed: DataFrame, groups: Sequence[str], partitions: int | None) -> DataFrame:
-    """Each distinct value with ``_start``: the number of list entries before it."""
+def _ranked(collapsed: DataFrame, groups: Sequence[str], partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """Each distinct value with ``_start``, the number of list entries before it,
+    and the table of partition offsets (one row per range partition and group)."""
     ranged = (
         collapsed.repartitionByRange(partitions, *groups, "_x")
         if partitions

@@ -77,17 +77,21 @@ def position_values(
     start: dt.date | None = None,
     stop: dt.date | None = None,
     keep_decimals: bool = False,
+    on_missing_reserve: str = "fail",
 ) -> DataFrame:
     """Every balance row valued in USD: ``day, user_address, asset, deposit_usd,
     debt_usd, liq_threshold`` (plus ``decimals`` on request).
 
-    Repeated balance rows stay repeated. A balance row without a reserve row,
-    or with an amount that is NULL or not all digits, fails the job; a NULL or
-    NaN price gives NULL values.
+    Repeated balance rows stay repeated. A balance row without a reserve row
+    fails the job (``on_missing_reserve="drop"`` leaves such rows out instead:
+    valuing them at zero would silently understate totals). An amount that is
+    NULL or not all digits fails the job; a NULL or NaN price gives NULL values.
     """
+    if on_missing_reserve not in ("fail", "drop"):
+        raise ValueError("on_missing_reserve must be 'fail' or 'drop'")
     bal = in_range(balances, start, stop)
     res = bounded_broadcast(parsed_reserves(reserves, start, stop))
-    joined = bal.join(res, ["day", "asset"], "left")
+    joined = bal.join(res, ["day", "asset"], "left" if on_missing_reserve == "fail" else "inner")
     missing = F.col("_reserve").isNull()
     fail_missing = F.raise_error(F.concat(F.lit("balance row without reserve row: "), F.col("asset")))
     liq_index = F.when(missing, fail_missing).otherwise(F.col("_liq_index"))

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 )
 
 from lendscope.functions import digits_ok
-from lendscope.plans.store import read_if_exists, replace_days, stored_days
+from lendscope.plans.store import replace_days, stored_days
 
 BALANCE_FEED_SCHEMA = StructType(
     [
@@ -76,6 +76,18 @@ def read_json_feed(spark: SparkSession, root: str, schema: StructType) -> DataFr
     return spark.read.schema(full).option("multiLine", True).json(root)
 
 
+def read_event_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Event feeds landed as ``root/action=<kind>/day=YYYY-MM-DD/*.json``, read
+    with one superset schema: fields a kind lacks are NULL."""
+    full = StructType(EVENT_FEED_SCHEMA.fields + [StructField("action", StringType()), StructField("day", DateType())])
+    return spark.read.schema(full).option("multiLine", True).json(root)
+
+
+def read_symbol_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The reserve list CSV with a header; columns are taken by name."""
+    return spark.read.option("header", True).csv(path)
+
+
 def read_emode_csv_files(spark: SparkSession, root: str, file_name: str = "active_users_emodes.csv") -> DataFrame:
     """Daily header CSV files under ``root/users_balances_snapshot_date=YYYY-MM-DD/``.
 
@@ -291,7 +303,3 @@ def load_symbol_table(raw: DataFrame) -> DataFrame:
         F.when(per_asset > 1, F.raise_error(F.lit("repeated asset in the symbol list"))).otherwise(F.lit(True)).alias("_ok"),
     )
     return checked.where("_ok").drop("_ok")
-
-
-def landed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_if_exists(spark, path)

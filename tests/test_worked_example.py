@@ -152,3 +152,12 @@ def test_huge_amount_stays_finite(spark, market):
     bal = spark.createDataFrame([(DAY, "u9", "A", 24, "9" * 78, "0")], "day date, user_address string, asset string, decimals int, scaled_deposit string, scaled_debt string")
     v = positions.position_values(bal, market["reserves"]).collect()[0]["deposit_usd"]
     assert v == pytest.approx(1e54, rel=1e-9)
+
+
+def test_missing_reserve_can_be_dropped(spark, market):
+    bal = spark.createDataFrame(
+        [(DAY, "u9", "Z", 6, "1", "0"), (DAY, "u9", "A", 6, "2000000", "0")],
+        "day date, user_address string, asset string, decimals int, scaled_deposit string, scaled_debt string",
+    )
+    rows = positions.position_values(bal, market["reserves"], on_missing_reserve="drop").collect()
+    assert [(r["asset"], r["deposit_usd"]) for r in rows] == [("A", pytest.approx(2.0))]
