@@ -27,7 +27,11 @@ from lendscope.operators.components import connected_components
 from lendscope.operators.shares import share_of_group
 from lendscope.operators.trailing import trailing_sums
 from lendscope.plans.deciles import depositor_days, user_deposit_deciles
-from lendscope.plans.positions import depositors, in_range, position_values, user_totals
+from lendscope.functions import digits_ok
+from lendscope.operators.broadcast import bounded_broadcast
+from lendscope.plans.health import at_risk_accounts, health_factors, weighted_totals
+from lendscope.plans.matrix import symbol_table
+from lendscope.plans.positions import depositors, in_range, parsed_reserves, position_values, user_totals
 from lendscope.sources.tables import Tables
 
 
@@ -120,6 +124,50 @@ def credit_delegation_groups(events: DataFrame) -> DataFrame:
     )
 
 
+def event_volume_usd(
+    events: DataFrame, balances: DataFrame, reserves: DataFrame, start: dt.date = DEFAULT_START, stop: dt.date = DEFAULT_STOP
+) -> DataFrame:
+    """``day, action, asset, events, volume_usd`` per feed day of ``[start, stop]``.
+
+    An event's amount is valued at its feed day's reserve price with the
+    asset's token decimals (taken from the balance feed, one value per asset).
+    Amounts that are not digit strings, or days without a price, add nothing;
+    ``volume_usd`` is NULL when no event of the group could be valued.
+    """
+    decimals = balances.groupBy("asset").agg(F.max("decimals").alias("_decimals"))
+    prices = parsed_reserves(reserves, start, stop).select("day", "asset", "price_usd")
+    rows = in_range(events, start, stop).select("day", "action", F.col("reserve").alias("asset"), "amount")
+    amount = F.when(F.coalesce(digits_ok(F.col("amount")), F.lit(False)), F.col("amount").cast("double"))
+    valued = rows.join(decimals, "asset", "left").join(prices, ["day", "asset"], "left").withColumn(
+        "_usd", amount / F.pow(F.lit(10.0), F.col("_decimals")) * F.col("price_usd")
+    )
+    return valued.groupBy("day", "action", "asset").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("_usd").alias("volume_usd")
+    )
+
+
+def liquidations(events: DataFrame, symbols: DataFrame, at_risk: DataFrame) -> DataFrame:
+    """``day, asset, symbol, liquidations, accounts, flagged_before`` per feed
+    day and collateral reserve of liquidation calls.
+
+    ``accounts`` counts distinct liquidated accounts; ``flagged_before`` those
+    among them that were depositors with a health factor below 1 on the
+    previous snapshot day (``at_risk`` holds ``day, user_address``).
+    """
+    calls = events.where(F.col("action") == "liquidation_call").select(
+        "day", F.col("reserve").alias("asset"), F.col("caller").alias("user_address")
+    )
+    flagged = at_risk.select(F.date_add("day", 1).alias("day"), "user_address", F.lit(True).alias("_flag")).distinct()
+    marked = calls.join(flagged, ["day", "user_address"], "left")
+    counts = marked.groupBy("day", "asset").agg(
+        F.count(F.lit(1)).alias("liquidations"),
+        F.countDistinct("user_address").alias("accounts"),
+        F.countDistinct(F.when(F.col("_flag"), F.col("user_address"))).alias("flagged_before"),
+    )
+    sym = bounded_broadcast(symbol_table(symbols))
+    return counts.join(sym, "asset", "left").select("day", "asset", "symbol", "liquidations", "accounts", "flagged_before")
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -171,3 +219,15 @@ def approx_distinct_actors_query(spark: SparkSession, root: str) -> DataFrame:
 
 def credit_delegation_groups_query(spark: SparkSession, root: str) -> DataFrame:
     return credit_delegation_groups(Tables.at(spark, root).events)
+
+
+def event_volume_usd_over_time_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    return event_volume_usd(t.events, t.balances, t.reserves)
+
+
+def liquidations_over_time_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    positions = position_values(t.balances, t.reserves, DEFAULT_START, DEFAULT_STOP)
+    risk = at_risk_accounts(health_factors(weighted_totals(positions, t.emode, DEFAULT_START, DEFAULT_STOP, None)))
+    return liquidations(t.events, t.symbols, risk.select("day", "user_address"))

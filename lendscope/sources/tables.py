@@ -61,12 +61,14 @@ def emode_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def events_from_raw(raw: DataFrame) -> DataFrame:
-    """``day, action, caller, on_behalf_of, transactionHash, logIndex, block_ts``."""
+    """``day, action, reserve, caller, on_behalf_of, amount, transactionHash, logIndex, block_ts``."""
     return raw.select(
         F.col("day"),
         F.col("action"),
+        F.col("reserve"),
         F.col("user").alias("caller"),
         F.col("onBehalfOf").alias("on_behalf_of"),
+        F.col("amount"),
         F.col("transactionHash"),
         F.col("logIndex"),
         F.col("blockTimestamp").alias("block_ts"),

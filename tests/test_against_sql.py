@@ -37,6 +37,8 @@ CASES = [
     (activity.activity_bands_over_time_query, activity_sql.ACTIVITY_BANDS_OVER_TIME_SQL),
     (activity.event_counts_over_time_query, activity_sql.EVENT_COUNTS_OVER_TIME_SQL),
     (activity.credit_delegation_groups_query, activity_sql.CREDIT_DELEGATION_GROUPS_SQL),
+    (activity.event_volume_usd_over_time_query, activity_sql.EVENT_VOLUME_USD_OVER_TIME_SQL),
+    (activity.liquidations_over_time_query, activity_sql.LIQUIDATIONS_OVER_TIME_SQL),
     (market.daily_market_totals_query, market_sql.DAILY_MARKET_TOTALS_SQL),
     (market.asset_exposure_over_time_query, market_sql.ASSET_EXPOSURE_OVER_TIME_SQL),
     (market.top_depositors_query, market_sql.TOP_DEPOSITORS_SQL),
