@@ -32,6 +32,7 @@ from lendscope.operators.broadcast import bounded_broadcast
 from lendscope.plans.health import at_risk_accounts, health_factors, weighted_totals
 from lendscope.plans.matrix import symbol_table
 from lendscope.plans.positions import depositors, in_range, parsed_reserves, position_values, user_totals
+from lendscope.session import reusable
 from lendscope.sources.tables import Tables
 
 
@@ -185,7 +186,7 @@ def interaction_counts_by_kind_query(spark: SparkSession, root: str) -> DataFram
 
 def snapshot_activity(positions: DataFrame, events: DataFrame, day: dt.date = DEFAULT_SNAPSHOT_DAY) -> DataFrame:
     """Depositors of ``day`` with decile, six-month event count and band."""
-    deciles = user_deposit_deciles(depositors(user_totals(in_range(positions, day, day))))
+    deciles = user_deposit_deciles(reusable(depositors(user_totals(in_range(positions, day, day)))))
     return depositor_activity(deciles, interaction_counts(events, day))
 
 

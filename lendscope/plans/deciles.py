@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendscope.config import DECILE_STEPS, DEFAULT_START, DEFAULT_STOP
 from lendscope.operators.quantiles import approx_linear_cuts, approx_quantile_cuts, bucket_by_cuts, exact_quantile_cuts
 from lendscope.plans.positions import depositors, in_range, position_values, user_totals
+from lendscope.session import reusable
 from lendscope.sources.tables import Tables
 
 
@@ -68,8 +69,10 @@ def decile_totals(deciles: DataFrame, depositor_totals: DataFrame) -> DataFrame:
 
 
 def depositor_days(balances: DataFrame, reserves: DataFrame, start: dt.date | None, stop: dt.date | None) -> DataFrame:
-    """Depositor totals (with ``positions``) of every day in ``[start, stop]``."""
-    return depositors(user_totals(position_values(balances, reserves, start, stop)))
+    """Depositor totals (with ``positions``) of every day in ``[start, stop]``,
+    checkpointed: the decile plans read them for the cuts and again for the
+    rows they bucket, and the balances should be scanned once."""
+    return reusable(depositors(user_totals(position_values(balances, reserves, start, stop))))
 
 
 # ---------------------------------------------------------------- queries

@@ -36,6 +36,7 @@ from lendscope.plans.positions import (
     position_values,
     user_totals,
 )
+from lendscope.session import reusable
 from lendscope.sources.tables import Tables
 
 
@@ -110,10 +111,14 @@ def health_bands_by_decile(hf_rows: DataFrame, deciles: DataFrame, keys: tuple[s
 
 def health_by_decile(positions: DataFrame, emode: DataFrame, start: dt.date, stop: dt.date, keys: tuple[str, ...]) -> DataFrame:
     """Health bands per deposit decile for every day of ``[start, stop]``, with
-    e-mode state from the whole file history."""
-    rows = in_range(positions, start, stop)
-    hf = health_factors(weighted_totals(rows, emode, start, stop, None))
-    deciles = user_deposit_deciles(depositors(user_totals(rows)))
+    e-mode state from the whole file history.
+
+    The account-day totals are checkpointed once and feed both the health
+    factors and the decile cuts.
+    """
+    totals = reusable(weighted_totals(in_range(positions, start, stop), emode, start, stop, None))
+    hf = health_factors(totals)
+    deciles = user_deposit_deciles(depositors(totals).select("day", "user_address", "deposit_usd"))
     return health_bands_by_decile(hf, deciles, keys)
 
 

@@ -24,6 +24,7 @@ from lendscope.operators.attribution import item_sums, pair_contributions
 from lendscope.operators.broadcast import bounded_broadcast
 from lendscope.plans.deciles import position_weighted_deciles
 from lendscope.plans.positions import clean_reserves, depositors, in_range, position_values, user_totals
+from lendscope.session import reusable
 from lendscope.sources.tables import Tables
 
 ACCOUNT_DAY = ["day", "user_address"]
@@ -107,9 +108,11 @@ def collateral_debt_matrix_by_decile(
     """Per day and row-weighted deposit decile: ``day, decile, asset_from, asset_to,
     symbol_from, symbol_to, debt, debt_ratio, category``.
 
-    Only depositors take part, each with all its rows; among them borrowers contribute.
+    Only depositors take part, each with all its rows; among them borrowers
+    contribute. The valued rows are checkpointed once and feed both the
+    row-weighted deciles and the attribution.
     """
-    rows = in_range(positions, start, stop)
+    rows = reusable(in_range(positions, start, stop))
     deciles = position_weighted_deciles(depositors(user_totals(rows))).select("day", "user_address", "decile")
     items = borrower_items(rows).join(deciles, ACCOUNT_DAY)
     pairs = pair_contributions(items, [*ACCOUNT_DAY, "decile"], "asset", "asset_from", "asset_to")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "lendscope", shuffle_partitions: int | None = None) -> SparkSession:
@@ -46,6 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared folder.
+
+    For intermediate tables that a plan reads more than once (the account-day
+    totals behind both the decile cuts and the rows they bucket): the large
+    inputs are then scanned and aggregated once, and the lineage is cut, so a
+    lost executor recomputes from the checkpoint instead of from the scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/lendscope/{job}/{uuid.uuid4().hex}"
