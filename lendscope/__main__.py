@@ -21,8 +21,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="folder for the valued table and the reports")
     parser.add_argument("--master", default=None, help="Spark master; the cluster's default when omitted")
+    parser.add_argument("--partitions", type=int, default=None, help="initial shuffle partitions before AQE coalescing")
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, initial_partitions=args.partitions)
     spark.sparkContext.setLogLevel("ERROR")
     out = args.out.rstrip("/")
     counts = run_all_reports(spark, Tables.at(spark, args.root), out, f"{out}/valued")

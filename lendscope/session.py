@@ -9,8 +9,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "lendscope", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with AQE and UTC time; master and partitions from the caller or the cluster."""
+def build_session(
+    master: str | None = None,
+    app_name: str = "lendscope",
+    shuffle_partitions: int | None = None,
+    initial_partitions: int | None = None,
+) -> SparkSession:
+    """A session with AQE (coalescing and skew-join splitting), UTC time and no UI.
+
+    ``initial_partitions`` is the shuffle width AQE starts from before it
+    coalesces small partitions; on a large input set it to about the input
+    size over 128 MB, so that no shuffle partition outgrows executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "lendscope", shuffl
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if initial_partitions:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions))
     return builder.getOrCreate()
 
 
