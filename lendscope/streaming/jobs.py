@@ -102,30 +102,33 @@ def stream_health_bands(
     tables and written to the output, one partition per day.
     """
     spark = balances.sparkSession
-    staging, output = f"{work}/staging", f"{work}/bands"
+    staging, seen, output = f"{work}/staging", f"{work}/days_seen", f"{work}/bands"
     typed = balances_from_raw(balances)
 
     def emit(days: list[dt.date]) -> None:
         if not days:
             return
-        staged = spark.read.parquet(staging).drop("batch_id").where(F.col("day").isin(days))
+        staged = spark.read.parquet(staging).where(F.col("day").isin(days)).drop("batch_id")
         positions = position_values(staged, reserves, min(days), max(days))
         bands = health_bands_over_time(health_factors(weighted_totals(positions, emode, min(days), max(days), history_start)))
         replace_days(bands, output)
 
+    def days_seen() -> list[dt.date]:
+        table = read_if_exists(spark, seen)
+        return [] if table is None else sorted({r[0] for r in table.select("day").distinct().collect()})
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, staging)
-        staged_days = sorted(r[0] for r in spark.read.parquet(staging).select("day").distinct().collect())
+        # Rows are staged by day; the days of the batch go to a small table of
+        # days seen, so finding complete days never reads the staged rows.
+        batch.write.mode("overwrite").partitionBy("day").parquet(f"{staging}/batch_id={batch_id}")
+        write_batch(batch.select("day").distinct(), batch_id, seen)
+        staged_days = days_seen()
         done = stored_days(spark, output)
-        complete = [d for d in staged_days[:-1] if d not in done and d >= start]
-        emit(complete)
+        emit([d for d in staged_days[:-1] if d not in done and d >= start])
 
     run_available(typed.where(F.col("day") >= F.lit(start)), "append", f"{work}/checkpoint", on_batch)
-    staged = read_if_exists(spark, staging)
-    if staged is not None:
-        last = staged.select(F.max("day")).first()[0]
-        if last is not None:
-            emit([last])
+    last = days_seen()[-1:]
+    emit(last)
     out = read_if_exists(spark, output)
     if out is None:
         return spark.createDataFrame([], "category string, quantity bigint, day date, hf_ratio double")

@@ -1,13 +1,20 @@
 """Streaming jobs end with the same rows as their batch statements, and a
 restart on the same checkpoint neither loses nor repeats input."""
 
+import datetime as dt
+import os
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
+from lendscope.plans import health
 from lendscope.session import work_folder
+from lendscope.sources.tables import Tables
 from lendscope.streaming import queries, streaming_sql
 from lendscope.streaming.common import table_stream
-from lendscope.streaming.jobs import stream_interaction_counts
-from tests.compare import assert_matches_sql
+from lendscope.streaming.jobs import stream_health_bands, stream_interaction_counts
+from tests.compare import assert_matches_sql, assert_same_rows
 
 CASES = [
     (queries.streaming_interaction_counts_query, streaming_sql.STREAMING_INTERACTION_COUNTS_SQL),
@@ -28,3 +35,26 @@ def test_restart_repeats_nothing(spark, sf001, duck001):
     # The same checkpoint again: no new files, so no new counts.
     again = stream_interaction_counts(table_stream(spark, sf001, "protocol_events.parquet"), work)
     assert_matches_sql(again, duck001, streaming_sql.STREAMING_INTERACTION_COUNTS_SQL)
+
+
+def test_health_bands_across_batches(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables.at(spark, root)
+    raw = t.raw("user_balances")
+    folder = work_folder(spark, "test_stream_days")
+    edges = [dt.date(2025, 5, 1), dt.date(2025, 5, 11), dt.date(2025, 6, 2), dt.date(2025, 7, 1)]
+    # Three files in day order, each ending mid-stream, so days complete across batches.
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        part = raw.where((F.col("day") >= lo) & (F.col("day") < hi)).coalesce(1)
+        part.write.mode("overwrite").parquet(f"{folder}/in/part{i}")
+        time.sleep(1.1)
+    os.makedirs(f"{folder}/feed".removeprefix("file:"), exist_ok=True)
+    src = folder.removeprefix("file:")
+    for i in range(3):
+        f = next(n for n in os.listdir(f"{src}/in/part{i}") if n.endswith(".parquet"))
+        os.link(f"{src}/in/part{i}/{f}", f"{src}/feed/user_balances_{i}.parquet")
+        time.sleep(1.1)
+    stream = table_stream(spark, f"{folder}/feed", "user_balances_*.parquet")
+    got = stream_health_bands(stream, t.reserves, t.emode, f"{folder}/work")
+    want = health.health_bands_over_time_query(spark, root)
+    assert_same_rows(got.toPandas(), want.toPandas(), rel=1e-9, abs_=1e-9)
