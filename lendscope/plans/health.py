@@ -34,7 +34,6 @@ from lendscope.plans.positions import (
     depositors,
     in_range,
     position_values,
-    user_totals,
 )
 from lendscope.session import reusable
 from lendscope.sources.tables import Tables

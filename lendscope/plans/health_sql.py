@@ -7,7 +7,7 @@ observation among all files dated up to that day.
 from __future__ import annotations
 
 from lendscope.plans.deciles_sql import decile_ctes
-from lendscope.plans.positions_sql import RESERVES_CTE, TOTALS_CTE, VALUED_CTE, with_ctes
+from lendscope.plans.positions_sql import RESERVES_CTE, VALUED_CTE, with_ctes
 
 START = "DATE '2025-05-01'"
 STOP = "DATE '2025-06-30'"

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.config import COUNTED_ACTIONS, DEFAULT_START, DEFAULT_STOP, LOOKBACK_DAYS
+from lendscope.config import DEFAULT_START, DEFAULT_STOP, LOOKBACK_DAYS
 from lendscope.plans.activity import counted_actions
 from lendscope.plans.emode import ORDER, counted_rows
 from lendscope.plans.health import health_bands_over_time, health_factors, weighted_totals

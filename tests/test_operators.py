@@ -2,7 +2,6 @@
 repeats and NULLs."""
 
 import datetime as dt
-import math
 import random
 
 import pytest
