@@ -190,19 +190,21 @@ def bucket_by_cuts(
 
     A value equal to a cut takes the higher bucket, equal values share one,
     and the group maximum always lands in the top bucket. ``cuts`` is folded
-    to one row of ``steps - 1`` numbers per group. With groups that are days,
+    to one row of ``steps - 1`` columns per group. With groups that are days,
     that table is bounded by the calendar, not by the data, and is broadcast
     so the values are never shuffled by group; pass ``broadcast_cuts=False``
     for groups that grow with the data.
     """
     groups = list(groups)
-    inner = (
-        cuts.where((F.col("k") >= 1) & (F.col("k") <= steps - 1))
-        .groupBy(*groups)
-        .agg(F.collect_list("cut").alias("_cuts"))
+    inner_ks = range(1, steps)
+    inner = cuts.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("k") == k, F.col("cut"))).alias(f"_cut{k}") for k in inner_ks]
     )
+    # One comparison per inner cut: plain column expressions, kept inside whole-stage codegen.
     x = F.col(value_col)
-    bucket = F.lit(1) + F.size(F.filter(F.col("_cuts"), lambda c: x >= c))
+    bucket = F.lit(1)
+    for k in inner_ks:
+        bucket = bucket + F.when(x >= F.col(f"_cut{k}"), 1).otherwise(0)
     if broadcast_cuts:
         inner = F.broadcast(inner)
-    return values.join(inner, groups, "left").withColumn(out_col, bucket.cast("int")).drop("_cuts")
+    return values.join(inner, groups, "left").withColumn(out_col, bucket.cast("int")).drop(*[f"_cut{k}" for k in inner_ks])
