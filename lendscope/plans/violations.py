@@ -16,45 +16,51 @@ from lendscope.sources.tables import Tables
 COLUMNS = ["check_name", "table_name", "day", "place", "row_count"]
 
 
-def _rows(df: DataFrame, check: str, table: str, place) -> DataFrame:
-    return df.groupBy("day", place.alias("place")).agg(F.count(F.lit(1)).alias("row_count")).select(
+def _summed(df: DataFrame, check: str, table: str, place, weight: str) -> DataFrame:
+    return df.groupBy("day", place.alias("place")).agg(F.sum(weight).cast("long").alias("row_count")).select(
         F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "day", "place", "row_count"
     )
 
 
-def _copies(df: DataFrame, check: str, table: str, place) -> DataFrame:
-    """Rows occurring more than once, all copies counted."""
-    cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return groups.groupBy("day", place.alias("place")).agg(F.sum("_n").alias("row_count")).select(
-        F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "day", "place", "row_count"
-    )
+def _with_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row with ``_n``, its number of copies.
+
+    Every check of a table reads this one aggregate (the same exchange), so the
+    table is scanned once, and a row repeated a great many times is combined
+    map-side instead of being shuffled copy by copy.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def input_violations(raw_balances: DataFrame, raw_reserves: DataFrame, raw_emode: DataFrame) -> DataFrame:
     """``check_name, table_name, day, place, row_count`` over the raw tables."""
-    bal = raw_balances.select("day", "user_address", "underlyingAsset", "decimals", "scaledATokenBalance", "scaledVariableDebt")
-    res = raw_reserves
+    bal = _with_copies(
+        raw_balances.select("day", "user_address", "underlyingAsset", "decimals", "scaledATokenBalance", "scaledVariableDebt")
+    )
+    res = _with_copies(
+        raw_reserves.select(
+            "day", "underlyingAsset", "liquidityIndex", "variableBorrowIndex", "liquidityRate", "variableBorrowRate",
+            "underlyingTokenPriceUSD", "reserveLiquidationThreshold",
+        )
+    )
     bal_place = F.concat_ws("/", F.col("user_address"), F.col("underlyingAsset"))
+    asset = F.col("underlyingAsset")
     keys = res.select("day", "underlyingAsset").distinct()
     missing = bal.join(keys, ["day", "underlyingAsset"], "left_anti")
     bad = bal.where(~F.coalesce(digits_ok(F.col("scaledATokenBalance")) & digits_ok(F.col("scaledVariableDebt")), F.lit(False)))
-    distinct_res = res.distinct()
-    conflicting_keys = (
-        distinct_res.groupBy("day", "underlyingAsset").agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1)
-    )
-    conflicting = res.join(conflicting_keys.select("day", "underlyingAsset"), ["day", "underlyingAsset"])
+    versions = res.groupBy("day", "underlyingAsset").agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1)
+    conflicting = res.join(versions.select("day", "underlyingAsset"), ["day", "underlyingAsset"])
     price = F.col("underlyingTokenPriceUSD")
     null_price = res.where(price.isNull() | F.isnan(price))
-    null_block = raw_emode.where(F.col("snapshot_block").isNull())
+    null_block = raw_emode.where(F.col("snapshot_block").isNull()).withColumn("_n", F.lit(1))
     parts = [
-        _rows(missing, "missing_reserve", "user_balances", bal_place),
-        _rows(bad, "bad_amount", "user_balances", bal_place),
-        _copies(bal, "repeated_balance", "user_balances", bal_place),
-        _copies(res, "repeated_reserve", "reserve_snapshots", F.col("underlyingAsset")),
-        _rows(conflicting, "conflicting_reserve", "reserve_snapshots", F.col("underlyingAsset")),
-        _rows(null_price, "null_price", "reserve_snapshots", F.col("underlyingAsset")),
-        _rows(null_block, "null_block", "emode_snapshots", F.col("active_user_address")),
+        _summed(missing, "missing_reserve", "user_balances", bal_place, "_n"),
+        _summed(bad, "bad_amount", "user_balances", bal_place, "_n"),
+        _summed(bal.where(F.col("_n") > 1), "repeated_balance", "user_balances", bal_place, "_n"),
+        _summed(res.where(F.col("_n") > 1), "repeated_reserve", "reserve_snapshots", asset, "_n"),
+        _summed(conflicting, "conflicting_reserve", "reserve_snapshots", asset, "_n"),
+        _summed(null_price, "null_price", "reserve_snapshots", asset, "_n"),
+        _summed(null_block, "null_block", "emode_snapshots", F.col("active_user_address"), "_n"),
     ]
     out = parts[0]
     for p in parts[1:]:
