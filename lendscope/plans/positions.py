@@ -78,6 +78,7 @@ def position_values(
     stop: dt.date | None = None,
     keep_decimals: bool = False,
     on_missing_reserve: str = "fail",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every balance row valued in USD: ``day, user_address, asset, deposit_usd,
     debt_usd, liq_threshold`` (plus ``decimals`` on request).
@@ -86,6 +87,7 @@ def position_values(
     fails the job (``on_missing_reserve="drop"`` leaves such rows out instead:
     valuing them at zero would silently understate totals). An amount that is
     NULL or not all digits fails the job; a NULL or NaN price gives NULL values.
+    ``carry`` names balance columns to keep on each row.
     """
     if on_missing_reserve not in ("fail", "drop"):
         raise ValueError("on_missing_reserve must be 'fail' or 'drop'")
@@ -106,7 +108,7 @@ def position_values(
     ]
     if keep_decimals:
         cols.insert(3, F.col("decimals"))
-    return joined.select(*cols)
+    return joined.select(*cols, *[F.col(c) for c in carry])
 
 
 def account_day_sums(positions: DataFrame, emode_threshold: float = EMODE_THRESHOLD) -> DataFrame:
