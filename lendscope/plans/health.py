@@ -46,10 +46,20 @@ def weighted_totals(
     stop: dt.date | None,
     history_start: dt.date | None,
     emode_threshold: float = EMODE_THRESHOLD,
+    missing_emode: int | None = None,
 ) -> DataFrame:
-    """``day, user_address, deposit_usd, debt_usd, weighted_collateral_usd, emode, has_record``."""
+    """``day, user_address, deposit_usd, debt_usd, weighted_collateral_usd, emode, has_record``.
+
+    An account without an e-mode record gets the flat ``emode_threshold`` on
+    every asset, as any account whose mode is not 0; ``missing_emode`` assigns
+    such accounts a mode instead (0: use each reserve's threshold).
+    """
     sums = account_day_sums(in_range(positions, start, stop), emode_threshold)
     with_mode = attach_emode(sums, emode_intervals(emode, history_start, stop))
+    if missing_emode is not None:
+        with_mode = with_mode.withColumn(
+            "emode", F.when(~F.col("has_record"), F.lit(missing_emode)).otherwise(F.col("emode"))
+        )
     mode0 = F.col("emode") == 0
     weighted = (
         F.when(mode0 & (F.col("null_threshold_rows") > 0), F.raise_error(F.lit("mode-0 account with a NULL reserve threshold")))

@@ -154,3 +154,14 @@ def test_empty_json_feed_gives_no_rows(spark):
     with open(f"{folder}/day=2025-06-30/feed.json", "w") as fh:
         json.dump([], fh)
     assert read_json_feed(spark, folder, BALANCE_FEED_SCHEMA).count() == 0
+
+
+def test_missing_emode_can_be_set(spark):
+    res = _reserves(spark, [(DAY, "A", RAY, RAY, "0", "0", 1.0, 5000)])
+    bal = _balances(spark, [(DAY, "u", "A", 0, "1000", "400")])
+    emode = emode_from_raw(spark.createDataFrame([], "day date, active_user_address string, snapshot_block bigint, emode int"))
+    pos = positions.position_values(bal, res)
+    flat = health.weighted_totals(pos, emode, DAY, DAY, None).collect()[0]
+    mode0 = health.weighted_totals(pos, emode, DAY, DAY, None, missing_emode=0).collect()[0]
+    assert flat["weighted_collateral_usd"] == pytest.approx(950)
+    assert mode0["weighted_collateral_usd"] == pytest.approx(500)
