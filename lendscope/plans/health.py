@@ -143,6 +143,19 @@ def at_risk_accounts(hf_rows: DataFrame) -> DataFrame:
     )
 
 
+def liquidation_exposure(positions: DataFrame, hf_rows: DataFrame) -> DataFrame:
+    """``day, asset, accounts, deposit_usd, debt_usd``: per day and asset, the
+    positions of depositors whose health factor is below 1, the collateral a
+    liquidator could seize and the debt it would repay."""
+    at_risk = hf_rows.where(F.col("hf") < 1).select("day", "user_address")
+    rows = positions.join(at_risk, ["day", "user_address"])
+    return rows.groupBy("day", "asset").agg(
+        F.countDistinct("user_address").alias("accounts"),
+        F.coalesce(F.sum("deposit_usd"), F.lit(0.0)).alias("deposit_usd"),
+        F.coalesce(F.sum("debt_usd"), F.lit(0.0)).alias("debt_usd"),
+    )
+
+
 def health_band_transitions(hf_rows: DataFrame, start: dt.date | None = None) -> DataFrame:
     """Per day: depositors present the day before and that day, by (previous band, band)."""
     prev = hf_rows.select(
@@ -236,6 +249,13 @@ def debt_by_health_band_over_time_query(spark: SparkSession, root: str) -> DataF
     return debt_by_health_band(_hf(spark, root, DEFAULT_START))
 
 
+def liquidation_exposure_over_time_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    positions = position_values(t.balances, t.reserves, DEFAULT_START, DEFAULT_STOP)
+    hf = health_factors(weighted_totals(positions, t.emode, DEFAULT_START, DEFAULT_STOP, None))
+    return liquidation_exposure(positions, hf)
+
+
 def health_bands_by_decile_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
     day = DEFAULT_SNAPSHOT_DAY

@@ -173,3 +173,9 @@ def _by_decile_sql(day_filter: str, keys: str) -> str:
 HEALTH_BANDS_BY_DECILE_SQL = _by_decile_sql("= DATE '2025-06-30'", "decile")
 
 HEALTH_BANDS_BY_DECILE_OVER_TIME_SQL = _by_decile_sql(f"BETWEEN {START} AND {STOP}", "day, decile")
+
+LIQUIDATION_EXPOSURE_OVER_TIME_SQL = with_ctes(*hf_ctes(None)) + """SELECT v.day, v.asset, CAST(COUNT(DISTINCT v.user_address) AS BIGINT) AS accounts,
+       COALESCE(SUM(v.deposit_usd), 0) AS deposit_usd, COALESCE(SUM(v.debt_usd), 0) AS debt_usd
+FROM valued v JOIN hfb h USING (day, user_address)
+WHERE h.hf < 1
+GROUP BY v.day, v.asset"""

@@ -19,6 +19,7 @@ CASES = [
     (health.emode_usage_over_time_query, health_sql.EMODE_USAGE_OVER_TIME_SQL),
     (health.debt_by_health_band_over_time_query, health_sql.DEBT_BY_HEALTH_BAND_OVER_TIME_SQL),
     (health.health_bands_price_shock_query, health_sql.HEALTH_BANDS_PRICE_SHOCK_SQL),
+    (health.liquidation_exposure_over_time_query, health_sql.LIQUIDATION_EXPOSURE_OVER_TIME_SQL),
     (deciles.deposit_quantile_cuts_query, deciles_sql.DEPOSIT_QUANTILE_CUTS_SQL),
     (deciles.user_deposit_deciles_query, deciles_sql.USER_DEPOSIT_DECILES_SQL),
     (deciles.position_weighted_deciles_query, deciles_sql.POSITION_WEIGHTED_DECILES_SQL),
