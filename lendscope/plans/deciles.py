@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.config import DECILE_STEPS, DEFAULT_START, DEFAULT_STOP
+from lendscope.config import DECILE_STEPS, DEFAULT_SNAPSHOT_DAY, DEFAULT_START, DEFAULT_STOP, RAY
+from lendscope.functions import digits_ok
 from lendscope.operators.quantiles import approx_linear_cuts, approx_quantile_cuts, bucket_by_cuts, exact_quantile_cuts
-from lendscope.plans.positions import depositors, position_values, user_totals
+from lendscope.plans.positions import depositors, in_range, position_values, user_totals
 from lendscope.session import reusable
 from lendscope.sources.tables import Tables
 
@@ -68,6 +69,42 @@ def decile_totals(deciles: DataFrame, depositor_totals: DataFrame) -> DataFrame:
     )
 
 
+def reserve_rates(reserves: DataFrame, start: dt.date | None, stop: dt.date | None) -> DataFrame:
+    """``day, asset, supply_rate, borrow_rate``: yearly rates as fractions (the
+    feed scales them by 1e27); rows that are not digit strings give NULL."""
+    def rate(col: str):
+        return F.when(F.coalesce(digits_ok(F.col(col)), F.lit(False)), F.col(col).cast("double") * F.lit(RAY))
+
+    rows = in_range(reserves, start, stop).select("day", "asset", rate("liquidity_rate").alias("supply_rate"), rate("borrow_rate").alias("borrow_rate"))
+    return rows.groupBy("day", "asset").agg(F.max("supply_rate").alias("supply_rate"), F.max("borrow_rate").alias("borrow_rate"))
+
+
+def rate_weighted_yield(positions: DataFrame, deciles: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per deposit decile: depositors, deposits, debt, the deposit-weighted
+    supply rate and the debt-weighted borrow rate of their positions.
+
+    ``rates`` has one row per day and asset (the reserve list), a size bound
+    by the calendar and the asset count, so it is broadcast."""
+    rows = positions.join(deciles.select("day", "user_address", "decile"), ["day", "user_address"]).join(
+        F.broadcast(rates), ["day", "asset"], "left"
+    )
+    sums = rows.groupBy("decile").agg(
+        F.countDistinct("user_address").alias("depositors"),
+        F.coalesce(F.sum("deposit_usd"), F.lit(0.0)).alias("deposit_usd"),
+        F.coalesce(F.sum("debt_usd"), F.lit(0.0)).alias("debt_usd"),
+        F.sum(F.col("deposit_usd") * F.col("supply_rate")).alias("_earning"),
+        F.sum(F.col("debt_usd") * F.col("borrow_rate")).alias("_paying"),
+    )
+    return sums.select(
+        "decile",
+        "depositors",
+        "deposit_usd",
+        "debt_usd",
+        F.when(F.col("deposit_usd") == 0, F.lit(None).cast("double")).otherwise(F.try_divide(F.col("_earning"), F.col("deposit_usd"))).alias("supply_rate"),
+        F.when(F.col("debt_usd") == 0, F.lit(None).cast("double")).otherwise(F.try_divide(F.col("_paying"), F.col("debt_usd"))).alias("borrow_rate"),
+    )
+
+
 def depositor_days(balances: DataFrame, reserves: DataFrame, start: dt.date | None, stop: dt.date | None) -> DataFrame:
     """Depositor totals (with ``positions``) of every day in ``[start, stop]``,
     checkpointed: the decile plans read them for the cuts and again for the
@@ -103,6 +140,14 @@ def approx_user_deposit_deciles_query(spark: SparkSession, root: str) -> DataFra
     return approx_user_deposit_deciles(_depositors(spark, root))
 
 
+def rate_weighted_yield_by_decile_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    day = DEFAULT_SNAPSHOT_DAY
+    positions = position_values(t.balances, t.reserves, day, day)
+    deciles = user_deposit_deciles(reusable(depositors(user_totals(positions))))
+    return rate_weighted_yield(positions, deciles, reserve_rates(t.reserves, day, day))
+
+
 def decile_totals_query(spark: SparkSession, root: str) -> DataFrame:
     deps = _depositors(spark, root)
     return decile_totals(user_deposit_deciles(deps), deps)

@@ -52,3 +52,15 @@ DECILE_TOTALS_SQL = with_ctes(*decile_ctes()) + """SELECT d.day, d.decile, CAST(
        MIN(d.deposit_usd) AS min_deposit_usd, MAX(d.deposit_usd) AS max_deposit_usd
 FROM dec d JOIN depositors p USING (day, user_address)
 GROUP BY d.day, d.decile"""
+
+RATE_WEIGHTED_YIELD_BY_DECILE_SQL = with_ctes(*decile_ctes("= DATE '2025-06-30'"), """rates AS (
+    SELECT day, underlyingAsset AS asset,
+           MAX(CASE WHEN regexp_full_match(liquidityRate, '[0-9]+') THEN CAST(liquidityRate AS DOUBLE) * 1e-27 END) AS supply_rate,
+           MAX(CASE WHEN regexp_full_match(variableBorrowRate, '[0-9]+') THEN CAST(variableBorrowRate AS DOUBLE) * 1e-27 END) AS borrow_rate
+    FROM reserve_snapshots GROUP BY 1, 2
+)""") + """SELECT d.decile, CAST(COUNT(DISTINCT v.user_address) AS BIGINT) AS depositors,
+       COALESCE(SUM(v.deposit_usd), 0) AS deposit_usd, COALESCE(SUM(v.debt_usd), 0) AS debt_usd,
+       CASE WHEN COALESCE(SUM(v.deposit_usd), 0) = 0 THEN NULL ELSE SUM(v.deposit_usd * r.supply_rate) / SUM(v.deposit_usd) END AS supply_rate,
+       CASE WHEN COALESCE(SUM(v.debt_usd), 0) = 0 THEN NULL ELSE SUM(v.debt_usd * r.borrow_rate) / SUM(v.debt_usd) END AS borrow_rate
+FROM valued v JOIN dec d USING (day, user_address) LEFT JOIN rates r USING (day, asset)
+GROUP BY d.decile"""

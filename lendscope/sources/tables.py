@@ -34,12 +34,15 @@ def balances_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def reserves_from_raw(raw: DataFrame) -> DataFrame:
-    """``day, asset, liquidity_index, borrow_index, price_usd, liq_threshold_bps``."""
+    """``day, asset, liquidity_index, borrow_index, price_usd, liq_threshold_bps,
+    liquidity_rate, borrow_rate``."""
     return raw.select(
         F.col("day"),
         F.col("underlyingAsset").alias("asset"),
         F.col("liquidityIndex").alias("liquidity_index"),
         F.col("variableBorrowIndex").alias("borrow_index"),
+        F.col("liquidityRate").alias("liquidity_rate"),
+        F.col("variableBorrowRate").alias("borrow_rate"),
         F.col("underlyingTokenPriceUSD").cast("double").alias("price_usd"),
         F.col("reserveLiquidationThreshold").cast("int").alias("liq_threshold_bps"),
     )

@@ -24,6 +24,7 @@ CASES = [
     (deciles.user_deposit_deciles_query, deciles_sql.USER_DEPOSIT_DECILES_SQL),
     (deciles.position_weighted_deciles_query, deciles_sql.POSITION_WEIGHTED_DECILES_SQL),
     (deciles.decile_totals_query, deciles_sql.DECILE_TOTALS_SQL),
+    (deciles.rate_weighted_yield_by_decile_query, deciles_sql.RATE_WEIGHTED_YIELD_BY_DECILE_SQL),
     (matrix.asset_pair_grid_query, matrix_sql.ASSET_PAIR_GRID_SQL),
     (matrix.debt_attribution_query, matrix_sql.DEBT_ATTRIBUTION_SQL),
     (matrix.collateral_debt_matrix_over_time_query, matrix_sql.COLLATERAL_DEBT_MATRIX_OVER_TIME_SQL),
