@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.config import (
@@ -42,15 +42,20 @@ def clean_reserves(reserves: DataFrame) -> DataFrame:
 
     Exact copies count once; two different rows for one day and asset fail the
     job. A NaN price becomes NULL. Adds ``liq_threshold`` (basis points / 10^4).
+    One aggregate does both: the smallest and the largest row of a key differ
+    exactly when the key has two different rows.
     """
-    cols = ["day", "asset", "liquidity_index", "borrow_index", "price_usd", "liq_threshold_bps"]
-    distinct = reserves.select(*cols).withColumn("price_usd", nan_to_null(F.col("price_usd"))).distinct()
-    per_key = F.count(F.lit(1)).over(Window.partitionBy("day", "asset"))
-    checked = distinct.withColumn(
-        "_ok",
-        F.when(per_key > 1, F.raise_error(F.lit("conflicting reserve rows for one day and asset"))).otherwise(F.lit(True)),
+    cols = ["liquidity_index", "borrow_index", "price_usd", "liq_threshold_bps"]
+    rows = reserves.select(
+        "day", "asset", F.struct(*[nan_to_null(F.col(c)).alias(c) if c == "price_usd" else F.col(c) for c in cols]).alias("_r")
     )
-    return checked.where("_ok").drop("_ok").withColumn("liq_threshold", F.col("liq_threshold_bps") * F.lit(BPS))
+    per_key = rows.groupBy("day", "asset").agg(F.min("_r").alias("_lo"), F.max("_r").alias("_hi"))
+    checked = F.when(
+        ~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(F.lit("conflicting reserve rows for one day and asset"))
+    ).otherwise(F.col("_hi"))
+    return per_key.select("day", "asset", checked.alias("_r")).select(
+        "day", "asset", *[F.col(f"_r.{c}").alias(c) for c in cols]
+    ).withColumn("liq_threshold", F.col("liq_threshold_bps") * F.lit(BPS))
 
 
 def parsed_reserves(reserves: DataFrame, start: dt.date | None = None, stop: dt.date | None = None) -> DataFrame:
