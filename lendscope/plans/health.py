@@ -175,6 +175,17 @@ def emode_usage(hf_rows: DataFrame) -> DataFrame:
     )
 
 
+def emode_category_exposure(hf_rows: DataFrame) -> DataFrame:
+    """Per day, e-mode and whether a record exists: depositors, their deposits,
+    debt and weighted collateral, to show how much risk sits in each mode."""
+    return hf_rows.groupBy("day", "emode", "has_record").agg(
+        F.count(F.lit(1)).alias("depositors"),
+        F.sum("deposit_usd").alias("deposit_usd"),
+        F.sum("debt_usd").alias("debt_usd"),
+        F.sum("weighted_collateral_usd").alias("weighted_collateral_usd"),
+    )
+
+
 def shocked_reserves(reserves: DataFrame, shocks: DataFrame, day: dt.date) -> DataFrame:
     """Reserves of ``day`` with each shocked asset's price multiplied by its factor.
 
@@ -245,6 +256,10 @@ def emode_usage_over_time_query(spark: SparkSession, root: str) -> DataFrame:
     return emode_usage(_hf(spark, root, None))
 
 
+def emode_category_exposure_query(spark: SparkSession, root: str) -> DataFrame:
+    return emode_category_exposure(_hf(spark, root, None))
+
+
 def debt_by_health_band_over_time_query(spark: SparkSession, root: str) -> DataFrame:
     return debt_by_health_band(_hf(spark, root, DEFAULT_START))
 

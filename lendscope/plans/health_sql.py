@@ -179,3 +179,7 @@ LIQUIDATION_EXPOSURE_OVER_TIME_SQL = with_ctes(*hf_ctes(None)) + """SELECT v.day
 FROM valued v JOIN hfb h USING (day, user_address)
 WHERE h.hf < 1
 GROUP BY v.day, v.asset"""
+
+EMODE_CATEGORY_EXPOSURE_SQL = with_ctes(*hf_ctes(None)) + """SELECT day, emode, has_record, CAST(COUNT(*) AS BIGINT) AS depositors,
+       SUM(deposit_usd) AS deposit_usd, SUM(debt_usd) AS debt_usd, SUM(weighted_collateral_usd) AS weighted_collateral_usd
+FROM hfb GROUP BY ALL"""

@@ -17,6 +17,7 @@ CASES = [
     (health.at_risk_accounts_query, health_sql.AT_RISK_ACCOUNTS_SQL),
     (health.health_band_transitions_query, health_sql.HEALTH_BAND_TRANSITIONS_SQL),
     (health.emode_usage_over_time_query, health_sql.EMODE_USAGE_OVER_TIME_SQL),
+    (health.emode_category_exposure_query, health_sql.EMODE_CATEGORY_EXPOSURE_SQL),
     (health.debt_by_health_band_over_time_query, health_sql.DEBT_BY_HEALTH_BAND_OVER_TIME_SQL),
     (health.health_bands_price_shock_query, health_sql.HEALTH_BANDS_PRICE_SHOCK_SQL),
     (health.liquidation_exposure_over_time_query, health_sql.LIQUIDATION_EXPOSURE_OVER_TIME_SQL),
