@@ -6,11 +6,11 @@ and each keeps its smallest. A position without a shingle takes the value of
 another, found by a sequence of hashed probes that is the same in every document
 (optimal densification). Bands of positions are the keys of buckets.
 
-Within a bucket, candidate pairs form stars around a few centres instead of all
-pairs. Documents that the stars have not joined are tried again with other
-centres until every bucket is one component or has no pair left, so the result
-is that of comparing all pairs in all buckets. Each candidate pair is confirmed on the
-full shingle sets.
+Within a bucket, candidate pairs form a star around the document that meets most
+others, instead of all pairs. Only members that this has not joined are tried
+with more centres, and last with every member of another component, so the groups
+are those of comparing all pairs in all buckets. Each candidate pair is confirmed
+on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ SHINGLE_WORDS = 5
 #: A pair at the threshold of 0.75 misses all buckets with a chance of 4 in a million.
 BANDS, BAND_ROWS = 64, 6
 PROBES = 64
+#: Centres of a bucket's stars in each round; None takes all members that are left.
+CENTRES = (1, 12, None)
+#: A pair is looked at only if its signatures agree on this share of positions,
+#: as those at the threshold do but for a deviation of five times the usual.
+LEAST_AGREEMENT = 0.6
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -46,8 +51,9 @@ def _probes(positions: int) -> np.ndarray:
     return np.random.default_rng(3).integers(0, positions, (PROBES, positions))
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
-    """The bucket keys of a non-empty shingle set."""
+def signature_keys(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket keys of a non-empty shingle set, and four bits of each position
+    of its signature, sixteen positions to a number."""
     positions = BANDS * BAND_ROWS
     dealt = mixed(found)
     place = (dealt >> np.uint64(32)) * np.uint64(positions) >> np.uint64(32)
@@ -61,15 +67,17 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     if (source < 0).any():  # few shingles: the nearest position to the last probe that has one
         ring = filled[np.searchsorted(filled, _probes(positions)[-1]) % len(filled)].astype(np.int64)
         source = np.where(source < 0, ring, source)
-    rows = signature[source].reshape(BANDS, BAND_ROWS)
+    signature = signature[source]
+    digits = (signature & np.uint64(15)).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    rows = signature.reshape(BANDS, BAND_ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_ROWS):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
-    return keys
+    return keys, np.bitwise_or.reduce(digits, axis=1)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands`` per row; equal sets have equal
+    """``doc_id, n_shingles, digest, bands, digits`` per row; equal sets have equal
     digests, an empty set has none and no bands."""
 
     def sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,12 +87,13 @@ def sketches(docs: DataFrame) -> DataFrame:
                 found = shingles(text)
                 if len(found):
                     digest = np.array([mixed(found + np.uint64(k)).sum() for k in (1, 2)], np.uint64).tobytes()
-                    rows.append((len(found), digest, band_keys(found).view(np.int64)))
+                    rows.append((len(found), digest, *(k.view(np.int64) for k in signature_keys(found))))
                 else:
-                    rows.append((0, None, []))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"]).assign(doc_id=part["doc_id"].to_numpy())
+                    rows.append((0, None, [], []))
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "digits"]).assign(doc_id=part["doc_id"].to_numpy())
 
-    return docs.select("doc_id", "text").mapInPandas(sketch, "n_shingles long, digest binary, bands array<long>, doc_id long")
+    fields = "n_shingles long, digest binary, bands array<long>, digits array<long>, doc_id long"
+    return docs.select("doc_id", "text").mapInPandas(sketch, fields)
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -105,25 +114,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
 
 
-def _star_pairs(members: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
+def _star_pairs(members: DataFrame, centres: int | None) -> tuple[DataFrame, DataFrame]:
     """Pairs of each bucket's first ``centres`` members with the members of other
     components, and the buckets without those centres.
 
-    Members of small components come first: a bucket of one large component and
-    a few others is settled by the others.
+    Members of small components come first, as a bucket of one large component and
+    a few others is settled by the others; then those that meet most documents.
     """
     groups = members.groupBy("bucket", "component").agg(F.count("*").alias("alike"))
     open_buckets = groups.groupBy("bucket").agg(F.count("*").alias("components")).where("components > 1").select("bucket")
     ranked = members.join(groups, ["bucket", "component"]).join(open_buckets, "bucket", "left_semi").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("alike", F.xxhash64("doc_id"), "doc_id"))
+        "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("alike", F.desc("met"), "doc_id"))
     )
-    ranked = reusable(ranked.select("bucket", "doc_id", "component", "rank"))
-    centre = ranked.where(F.col("rank") <= centres).select(
-        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("rank").alias("a_rank")
+    ranked = reusable(ranked.select("bucket", "doc_id", "met", "digits", "component", "rank"))
+    is_centre = F.col("rank") <= centres if centres else F.lit(True)
+    centre = ranked.where(is_centre).select(
+        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("rank").alias("a_rank"), F.col("digits").alias("a_digits")
     )
-    pairs = ranked.join(centre, "bucket").where("component <> a_component and (rank > a_rank)")
+    # Of the four bits of a position that differs, two differ on average.
+    numbers = range(BANDS * BAND_ROWS // 16)
+    differing = sum((F.bit_count(F.col("digits")[k].bitwiseXOR(F.col("a_digits")[k])) for k in numbers), F.lit(0))
+    alike = differing <= int((1 - LEAST_AGREEMENT) * BANDS * BAND_ROWS * 2)
+    pairs = ranked.join(centre, "bucket").where((F.col("component") != F.col("a_component")) & (F.col("rank") > F.col("a_rank")) & alike)
     pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    return pairs, ranked.where(F.col("rank") > centres).select("bucket", "doc_id", "component")
+    return pairs, ranked.where(~is_centre).drop("rank")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -145,28 +159,26 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     copy_links = reusable(copy_links)
     nodes = sketch.join(copy_links.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     buckets = nodes.select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = reusable(buckets.join(shared, "bucket", "left_semi"))
-    candidates = members.select("doc_id").distinct()
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = reusable(buckets.join(shared, "bucket"))
+    candidates = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    candidates = reusable(candidates.join(nodes.select("doc_id", "digits").dropDuplicates(["doc_id"]), "doc_id"))
     sets = reusable(shingle_sets(docs.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
 
-    links = None
-    members, centres = members.withColumn("component", F.col("doc_id")), 1
-    while True:
+    links = copy_links
+    members = members.join(candidates, "doc_id").select("bucket", "doc_id", "met", "digits", F.col("doc_id").alias("component"))
+    for centres in CENTRES:
         pairs, members = _star_pairs(members, centres)
-        pairs = reusable(pairs)
-        if pairs.isEmpty():
-            break
         found = reusable(_confirmed(pairs, sets, percent))
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
+        if centres is None or members.isEmpty():
+            break
         labels = reusable(component_labels(links))
         members = (
             members.drop("component")
             .join(labels, members["doc_id"] == labels["node"], "left")
-            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+            .select("bucket", "doc_id", "met", "digits", F.coalesce("component", "doc_id").alias("component"))
         )
-        centres *= 4
-    links = copy_links if links is None else links.unionByName(copy_links)
     labels = component_labels(links)
     component = F.coalesce("component", "doc_id")
     return sketch.join(labels, sketch["doc_id"] == labels["node"], "left").select(
