@@ -1,6 +1,7 @@
-"""Connected components by contraction: every node joins its smallest neighbour,
-links within a joined group vanish, and the rest links the groups anew. Star-
-shaped groups, however large, are done after one step."""
+"""Connected components by contraction: every node follows its smallest neighbour
+up to a node that has none, links within a joined group vanish, and the rest links
+the groups anew. Star-shaped groups, however large, are done after one step; any
+other shape loses half its nodes at least in each."""
 
 from __future__ import annotations
 
@@ -23,6 +24,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         joined = reusable(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
+        joined = _followed(joined)
         steps.append(joined)
         links = _renamed(_renamed(links, joined, "a"), joined, "b")
         links = reusable(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -34,6 +36,16 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _followed(parents: DataFrame) -> DataFrame:
+    """``node, component`` with each node's last forebear, found by doubling the way."""
+    while True:
+        up = parents.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+        further = reusable(parents.join(up, F.col("component") == F.col("_node")).drop("_node"))
+        if further.where("component <> _component").isEmpty():
+            return parents
+        parents = further.select("node", F.col("_component").alias("component"))
+
+
 def _renamed(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their component, if any."""
     names = names.select(F.col("node").alias("_node"), F.col("component").alias("_component"))

@@ -52,8 +52,8 @@ def _probes(positions: int) -> np.ndarray:
 
 
 def signature_keys(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket keys of a non-empty shingle set, and four bits of each position
-    of its signature, sixteen positions to a number."""
+    """The bucket keys of a non-empty shingle set, and one bit of each position of
+    its signature, 64 to a number."""
     positions = BANDS * BAND_ROWS
     dealt = mixed(found)
     place = (dealt >> np.uint64(32)) * np.uint64(positions) >> np.uint64(32)
@@ -68,7 +68,7 @@ def signature_keys(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ring = filled[np.searchsorted(filled, _probes(positions)[-1]) % len(filled)].astype(np.int64)
         source = np.where(source < 0, ring, source)
     signature = signature[source]
-    digits = (signature & np.uint64(15)).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    digits = (signature & np.uint64(1)).reshape(-1, 64) << np.arange(64, dtype=np.uint64)
     rows = signature.reshape(BANDS, BAND_ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_ROWS):
@@ -131,10 +131,10 @@ def _star_pairs(members: DataFrame, centres: int | None) -> tuple[DataFrame, Dat
     centre = ranked.where(is_centre).select(
         "bucket", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("rank").alias("a_rank"), F.col("digits").alias("a_digits")
     )
-    # Of the four bits of a position that differs, two differ on average.
-    numbers = range(BANDS * BAND_ROWS // 16)
+    # Half the bits of the positions that differ do so.
+    numbers = range(BANDS * BAND_ROWS // 64)
     differing = sum((F.bit_count(F.col("digits")[k].bitwiseXOR(F.col("a_digits")[k])) for k in numbers), F.lit(0))
-    alike = differing <= int((1 - LEAST_AGREEMENT) * BANDS * BAND_ROWS * 2)
+    alike = differing <= int((1 - LEAST_AGREEMENT) * BANDS * BAND_ROWS / 2)
     pairs = ranked.join(centre, "bucket").where((F.col("component") != F.col("a_component")) & (F.col("rank") > F.col("a_rank")) & alike)
     pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     return pairs, ranked.where(~is_centre).drop("rank")
@@ -158,9 +158,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     copy_links = firsts.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a <> b").distinct()
     copy_links = reusable(copy_links)
     nodes = sketch.join(copy_links.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    buckets = nodes.select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = reusable(buckets.join(shared, "bucket"))
+    buckets = nodes.select("doc_id", F.explode("bands").alias("bucket"))
+    members = reusable(buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1"))
     candidates = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
     candidates = reusable(candidates.join(nodes.select("doc_id", "digits").dropDuplicates(["doc_id"]), "doc_id"))
     sets = reusable(shingle_sets(docs.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
