@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.config import RAY
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def digits_ok(col: Column) -> Column:

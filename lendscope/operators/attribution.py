@@ -40,15 +40,26 @@ def pair_contributions(items: DataFrame, keys: Sequence[str], item: str, from_co
     is the sum of the non-NULL contributions only.
     """
     keys = list(keys)
-    ratio = F.try_divide(F.col("_wsum"), F.col("_wtotal"))
-    c = items.select(
+    ratio = F.when(F.col("_wtotal") == 0, F.lit(0.0)).otherwise(F.try_divide(F.col("_wsum"), F.col("_wtotal")))
+    one = F.struct(
+        F.col(item).alias("item"),
+        ratio.alias("ratio"),
+        (F.col("_wnull") | (F.col("_wtotal") == 0)).alias("rnull"),
+        F.col("_asum").alias("asum"),
+        F.col("_anull").alias("anull"),
+    )
+    # A group's items are few, as each item is one row: they are paired in place, without a self-join.
+    grouped = items.groupBy(*keys).agg(F.collect_list(one).alias("_items"))
+    pairs = grouped.select(*keys, "_items", F.explode("_items").alias("_c")).select(*keys, "_c", F.explode("_items").alias("_b"))
+    pairs = pairs.select(
         *keys,
-        F.col(item).alias(from_col),
-        F.when(F.col("_wtotal") == 0, F.lit(0.0)).otherwise(ratio).alias("_ratio"),
-        (F.col("_wnull") | (F.col("_wtotal") == 0)).alias("_rnull"),
+        F.col("_c.item").alias(from_col),
+        F.col("_b.item").alias(to_col),
+        F.col("_c.ratio").alias("_ratio"),
+        F.col("_c.rnull").alias("_rnull"),
+        F.col("_b.asum").alias("_asum"),
+        F.col("_b.anull").alias("_anull"),
     )
-    b = items.select(*keys, F.col(item).alias(to_col), F.col("_asum"), F.col("_anull"))
-    pairs = c.join(b, keys)
     known = F.col("_ratio") * F.col("_asum")
     is_null = F.col("_rnull") | F.col("_anull")
     return pairs.select(

@@ -7,10 +7,10 @@ values (each value repeated by its integer weight), with ``n`` entries: for
 ``h`` is computed in integers, so whole positions stay whole.
 
 The exact version never gathers a group in one task: equal values are first
-collapsed with their summed weight, the distinct values are range-partitioned
-and ranked inside each partition, partition offsets come from a table of one
-row per partition and group, and only the ``2 * (steps + 1)`` entries a cut
-needs are looked up, inside the partition that holds them.
+collapsed with their summed weight and dealt into buckets between rough cuts from
+a sketch. Counts per bucket tell which few buckets hold the wanted ranks, and only
+those are sorted. A value's bucket follows from the value alone, so the result does
+not depend on how Spark lays out or reuses its partitions.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.operators.broadcast import bounded_broadcast
+from lendscope.session import reusable
+
 
 def _collapsed(values: DataFrame, groups: Sequence[str], value_col: str, weight_col: str | None) -> DataFrame:
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
@@ -31,30 +34,18 @@ def _collapsed(values: DataFrame, groups: Sequence[str], value_col: str, weight_
     )
 
 
-def _ranked(collapsed: DataFrame, groups: Sequence[str], partitions: int | None) -> tuple[DataFrame, DataFrame]:
-    """Each distinct value with ``_start``, the number of list entries before it,
-    and the table of partition offsets (one row per range partition and group)."""
-    ranged = (
-        collapsed.repartitionByRange(partitions, *groups, "_x")
-        if partitions
-        else collapsed.repartitionByRange(*groups, "_x")
-    )
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", *groups).orderBy("_x")
-    ranked = ranged.withColumn(
-        "_local", F.coalesce(F.sum("_w").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
-    ).withColumn("_part_total", F.sum("_w").over(Window.partitionBy("_pid", *groups)))
-    parts = ranked.select("_pid", *groups, "_part_total").distinct()
-    by_pid = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(
-        "_pid",
-        *groups,
-        F.coalesce(F.sum("_part_total").over(by_pid), F.lit(0)).cast("long").alias("_offset"),
-        F.col("_part_total"),
-    )
-    return ranked.drop("_part_total").join(offsets, ["_pid", *groups]).withColumn(
-        "_start", F.col("_offset") + F.col("_local")
-    ), offsets
+#: Buckets per group; a bucket that holds a wanted rank is sorted by one task.
+BUCKETS = 128
+
+
+def _bucketed(collapsed: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each distinct value with ``_bucket``, the number of rough cuts at or below it."""
+    probs = [k / BUCKETS for k in range(1, BUCKETS)]
+    rough = reusable(collapsed.groupBy(*groups).agg(F.percentile_approx("_x", probs, 10 * BUCKETS).alias("_rough")))
+    # Written once: a second evaluation of the sketch could give other cuts.
+    bucket = F.size(F.filter("_rough", lambda cut: cut <= F.col("_x")))
+    joined = collapsed.join(bounded_broadcast(rough), list(groups)) if groups else collapsed.crossJoin(F.broadcast(rough))
+    return joined.withColumn("_bucket", bucket).drop("_rough")
 
 
 def exact_quantile_cuts(
@@ -63,7 +54,6 @@ def exact_quantile_cuts(
     value_col: str,
     weight_col: str | None = None,
     steps: int = 10,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Exact cuts ``k = 0..steps`` per group: ``groups..., k int, cut double``.
 
@@ -72,8 +62,11 @@ def exact_quantile_cuts(
     Groups without values give no rows.
     """
     groups = list(groups)
-    ranked, offsets = _ranked(_collapsed(values, groups, value_col, weight_col), groups, partitions)
-    sizes = offsets.groupBy(*groups).agg(F.sum("_part_total").alias("_n"))
+    values = _bucketed(_collapsed(values, groups, value_col, weight_col), groups)
+    totals = values.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_bucket")
+    offsets = reusable(totals.withColumn("_offset", F.sum("_total").over(earlier) - F.col("_total")))
+    sizes = offsets.groupBy(*groups).agg(F.sum("_total").alias("_n"))
     ks = F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k")
     targets = sizes.select(*groups, "_n", ks).withColumn("_num", (F.col("_n") - 1) * F.col("k"))
     targets = targets.withColumn("_lo", F.floor(F.col("_num") / steps).cast("long")).withColumn(
@@ -87,11 +80,16 @@ def exact_quantile_cuts(
             F.when(F.col("_frac") > 0, F.array(F.col("_lo"), F.col("_lo") + 1)).otherwise(F.array(F.col("_lo")))
         ).alias("_pos"),
     )
-    # Find the partition that holds each position, then the entry inside it.
-    located = wanted.join(offsets, groups).where(
-        (F.col("_offset") <= F.col("_pos")) & (F.col("_pos") < F.col("_offset") + F.col("_part_total"))
-    ).select(*groups, "k", "_pos", "_pid")
-    found = located.join(ranked.select("_pid", *groups, "_x", "_start", "_w"), ["_pid", *groups]).where(
+    # Find the bucket that holds each position, then the entry inside it.
+    within = (F.col("_offset") <= F.col("_pos")) & (F.col("_pos") < F.col("_offset") + F.col("_total"))
+    located = wanted.join(offsets, groups).where(within).select(*groups, "k", "_pos", "_bucket", "_offset")
+    located = reusable(located)
+    needed = located.select(*groups, "_bucket", "_offset").distinct()
+    inside = Window.partitionBy(*groups, "_bucket").orderBy("_x")
+    ranked = values.join(bounded_broadcast(needed), [*groups, "_bucket"]).withColumn(
+        "_start", F.col("_offset") + F.sum("_w").over(inside) - F.col("_w")
+    )
+    found = located.drop("_offset").join(ranked, [*groups, "_bucket"]).where(
         (F.col("_start") <= F.col("_pos")) & (F.col("_pos") < F.col("_start") + F.col("_w"))
     )
     picked = found.join(targets.select(*groups, "k", "_lo", "_frac"), [*groups, "k"]).groupBy(*groups, "k").agg(

@@ -33,6 +33,7 @@ from lendscope.plans.health import at_risk_accounts, health_factors, weighted_to
 from lendscope.plans.matrix import symbol_table
 from lendscope.plans.positions import depositors, in_range, parsed_reserves, position_values, user_totals
 from lendscope.session import reusable
+from lendscope.sources.csv_sink import written_report
 from lendscope.sources.tables import Tables
 
 
@@ -126,7 +127,7 @@ def credit_delegation_groups(events: DataFrame) -> DataFrame:
 
 
 def event_volume_usd(
-    events: DataFrame, balances: DataFrame, reserves: DataFrame, start: dt.date = DEFAULT_START, stop: dt.date = DEFAULT_STOP
+    events: DataFrame, balances: DataFrame, reserves: DataFrame, start: dt.date | None = None, stop: dt.date | None = None
 ) -> DataFrame:
     """``day, action, asset, events, volume_usd`` per feed day of ``[start, stop]``.
 
@@ -147,13 +148,14 @@ def event_volume_usd(
     )
 
 
-def liquidations(events: DataFrame, symbols: DataFrame, at_risk: DataFrame) -> DataFrame:
+def liquidations(events: DataFrame, symbols: DataFrame, at_risk: DataFrame, snapshot_days: DataFrame) -> DataFrame:
     """``day, asset, symbol, liquidations, accounts, flagged_before`` per feed
     day and collateral reserve of liquidation calls.
 
     ``accounts`` counts distinct liquidated accounts; ``flagged_before`` those
     among them that were depositors with a health factor below 1 on the
-    previous snapshot day (``at_risk`` holds ``day, user_address``).
+    previous snapshot day (``at_risk`` holds ``day, user_address``). It is NULL
+    where ``snapshot_days`` holds no snapshot of the previous day.
     """
     calls = events.where(F.col("action") == "liquidation_call").select(
         "day", F.col("reserve").alias("asset"), F.col("caller").alias("user_address")
@@ -165,6 +167,8 @@ def liquidations(events: DataFrame, symbols: DataFrame, at_risk: DataFrame) -> D
         F.countDistinct("user_address").alias("accounts"),
         F.countDistinct(F.when(F.col("_flag"), F.col("user_address"))).alias("flagged_before"),
     )
+    known = snapshot_days.select(F.date_add("day", 1).alias("day"), F.lit(True).alias("_known")).distinct()
+    counts = counts.join(known, "day", "left").withColumn("flagged_before", F.when(F.col("_known"), F.col("flagged_before")))
     sym = bounded_broadcast(symbol_table(symbols))
     return counts.join(sym, "asset", "left").select("day", "asset", "symbol", "liquidations", "accounts", "flagged_before")
 
@@ -200,7 +204,7 @@ def depositor_activity_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_bands_by_decile_query(spark: SparkSession, root: str) -> DataFrame:
-    return activity_bands_by_decile(_snapshot_activity(spark, root))
+    return written_report(activity_bands_by_decile(_snapshot_activity(spark, root)), "inter_per_decile")
 
 
 def activity_bands_over_time_query(spark: SparkSession, root: str) -> DataFrame:
@@ -231,4 +235,5 @@ def liquidations_over_time_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
     positions = position_values(t.balances, t.reserves, DEFAULT_START, DEFAULT_STOP)
     risk = at_risk_accounts(health_factors(weighted_totals(positions, t.emode, DEFAULT_START, DEFAULT_STOP, None)))
-    return liquidations(t.events, t.symbols, risk.select("day", "user_address"))
+    snapshot_days = in_range(t.balances, DEFAULT_START, DEFAULT_STOP).select("day").distinct()
+    return liquidations(t.events, t.symbols, risk.select("day", "user_address"), snapshot_days)

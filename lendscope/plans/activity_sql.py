@@ -83,19 +83,19 @@ CREDIT_DELEGATION_GROUPS_SQL = """WITH RECURSIVE edges AS (
 SELECT n AS user_address, MIN(r) AS group_id, CAST(COUNT(DISTINCT r) AS BIGINT) AS group_size
 FROM reach GROUP BY n"""
 
-EVENT_VOLUME_USD_OVER_TIME_SQL = with_ctes(RESERVES_CTE) + f"""SELECT e.day, e.action, e.reserve AS asset, CAST(COUNT(*) AS BIGINT) AS events,
+EVENT_VOLUME_USD_OVER_TIME_SQL = with_ctes(RESERVES_CTE) + """SELECT e.day, e.action, e.reserve AS asset, CAST(COUNT(*) AS BIGINT) AS events,
        SUM(CASE WHEN regexp_full_match(e.amount, '[0-9]+') THEN CAST(e.amount AS DOUBLE) END
            / pow(10.0, d.decimals) * r.price) AS volume_usd
 FROM protocol_events e
 LEFT JOIN (SELECT underlyingAsset, MAX(decimals) AS decimals FROM user_balances GROUP BY 1) d ON d.underlyingAsset = e.reserve
 LEFT JOIN reserves r ON r.day = e.day AND r.asset = e.reserve
-WHERE e.day BETWEEN {START} AND {STOP}
 GROUP BY e.day, e.action, e.reserve"""
 
-LIQUIDATIONS_OVER_TIME_SQL = with_ctes(*hf_ctes(None)) + """SELECT e.day, e.reserve AS asset, s.symbol, CAST(COUNT(*) AS BIGINT) AS liquidations,
+LIQUIDATIONS_OVER_TIME_SQL = with_ctes(*hf_ctes(None)) + f"""SELECT e.day, e.reserve AS asset, s.symbol, CAST(COUNT(*) AS BIGINT) AS liquidations,
        CAST(COUNT(DISTINCT e."user") AS BIGINT) AS accounts,
+       CASE WHEN e.day - 1 IN (SELECT day FROM user_balances WHERE day BETWEEN {START} AND {STOP}) THEN
        CAST(COUNT(DISTINCT CASE WHEN EXISTS (SELECT 1 FROM hfb h WHERE h.user_address = e."user" AND h.day = e.day - 1 AND h.hf < 1)
-                                THEN e."user" END) AS BIGINT) AS flagged_before
+                                THEN e."user" END) AS BIGINT) END AS flagged_before
 FROM protocol_events e LEFT JOIN reserve_symbols s ON s.underlyingAsset = e.reserve
 WHERE e.action = 'liquidation_call'
 GROUP BY e.day, e.reserve, s.symbol"""

@@ -36,6 +36,7 @@ from lendscope.plans.positions import (
     position_values,
 )
 from lendscope.session import reusable
+from lendscope.sources.csv_sink import written_report
 from lendscope.sources.tables import Tables
 
 
@@ -237,7 +238,7 @@ def health_factors_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def health_bands_over_time_query(spark: SparkSession, root: str) -> DataFrame:
-    return health_bands_over_time(_hf(spark, root, DEFAULT_START))
+    return written_report(health_bands_over_time(_hf(spark, root, DEFAULT_START)), "hf_over_time")
 
 
 def health_bands_over_time_full_history_query(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +275,8 @@ def liquidation_exposure_over_time_query(spark: SparkSession, root: str) -> Data
 def health_bands_by_decile_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
     day = DEFAULT_SNAPSHOT_DAY
-    return health_by_decile(position_values(t.balances, t.reserves, day, day), t.emode, day, day, ())
+    report = health_by_decile(position_values(t.balances, t.reserves, day, day), t.emode, day, day, ())
+    return written_report(report, "hf_per_decile")
 
 
 def health_bands_by_decile_over_time_query(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from lendscope.operators.broadcast import bounded_broadcast
 from lendscope.plans.deciles import position_weighted_deciles
 from lendscope.plans.positions import clean_reserves, depositors, in_range, position_values, user_totals
 from lendscope.session import reusable
+from lendscope.sources.csv_sink import written_report
 from lendscope.sources.tables import Tables
 
 ACCOUNT_DAY = ["day", "user_address"]
@@ -144,7 +145,7 @@ def asset_pair_grid_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collateral_debt_matrix_over_time_query(spark: SparkSession, root: str) -> DataFrame:
-    return collateral_debt_matrix(*_inputs(spark, root, DEFAULT_START, DEFAULT_STOP))
+    return written_report(collateral_debt_matrix(*_inputs(spark, root, DEFAULT_START, DEFAULT_STOP)), "ata_rep_over_time")
 
 
 def collateral_debt_matrix_over_time_skip_query(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +155,8 @@ def collateral_debt_matrix_over_time_skip_query(spark: SparkSession, root: str)
 def collateral_debt_matrix_by_decile_query(spark: SparkSession, root: str) -> DataFrame:
     day = DEFAULT_SNAPSHOT_DAY
     m = collateral_debt_matrix_by_decile(*_inputs(spark, root, day, day), day, day)
-    return m.select("asset_from", "asset_to", "symbol_from", "symbol_to", "debt", "decile", "debt_ratio", "category")
+    m = m.select("asset_from", "asset_to", "symbol_from", "symbol_to", "debt", "decile", "debt_ratio", "category")
+    return written_report(m, "ata_rep_per_decile")
 
 
 def collateral_debt_matrix_by_decile_over_time_query(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.config import (
@@ -25,6 +25,7 @@ from lendscope.config import (
 )
 from lendscope.functions import band_label, checked_digits, nan_to_null, usd_value
 from lendscope.operators.broadcast import bounded_broadcast
+from lendscope.sources.csv_sink import written_report
 from lendscope.sources.tables import Tables
 
 
@@ -166,25 +167,24 @@ def band_counts_over_time(banded: DataFrame, category: str) -> DataFrame:
     return banded.groupBy("day", category).agg(F.count(F.lit(1)).alias("count")).select(category, "count", "day")
 
 
-def positions_with_totals(positions: DataFrame, totals: DataFrame) -> DataFrame:
+def positions_with_totals(positions: DataFrame) -> DataFrame:
     """Each position row with its account-day totals ``total_deposit_usd``, ``total_debt_usd``."""
-    t = totals.select(
-        "day", "user_address", F.col("deposit_usd").alias("total_deposit_usd"), F.col("debt_usd").alias("total_debt_usd")
-    )
-    return positions.join(t, ["day", "user_address"]).select(
-        "day", "user_address", "asset", "deposit_usd", "debt_usd", "total_deposit_usd", "total_debt_usd"
+    account_day = Window.partitionBy("day", "user_address")
+    total = lambda col: F.coalesce(F.sum(col).over(account_day), F.lit(0.0))
+    return positions.select(
+        "day", "user_address", "asset", "deposit_usd", "debt_usd",
+        total("deposit_usd").alias("total_deposit_usd"), total("debt_usd").alias("total_debt_usd"),
     )
 
 
 def borrower_positions(positions: DataFrame, floor: float = BORROWER_FLOOR_USD) -> DataFrame:
     """All rows of account-days whose total debt is strictly above ``floor``."""
-    totals = user_totals(positions).where(F.col("debt_usd") > F.lit(floor))
-    return positions_with_totals(positions, totals)
+    return positions_with_totals(positions).where(F.col("total_debt_usd") > F.lit(floor))
 
 
 def depositor_positions(positions: DataFrame, floor: float = DEPOSITOR_FLOOR_USD) -> DataFrame:
     """All rows of account-days whose total deposit is strictly above ``floor``."""
-    return positions_with_totals(positions, depositors(user_totals(positions), floor))
+    return positions_with_totals(positions).where(F.col("total_deposit_usd") > F.lit(floor))
 
 
 def collateral_ratios(borrower_rows: DataFrame) -> DataFrame:
@@ -232,11 +232,12 @@ def debt_bands_over_time(positions: DataFrame, start=DEFAULT_START, stop=DEFAULT
 
 
 def deposit_bands_over_time_query(spark: SparkSession, root: str) -> DataFrame:
-    return deposit_bands_over_time(_positions(spark, root, DEFAULT_START, DEFAULT_STOP))
+    report = deposit_bands_over_time(_positions(spark, root, DEFAULT_START, DEFAULT_STOP))
+    return written_report(report, "deposits_repartition_over_time")
 
 
 def debt_bands_over_time_query(spark: SparkSession, root: str) -> DataFrame:
-    return debt_bands_over_time(_positions(spark, root, DEFAULT_START, DEFAULT_STOP))
+    return written_report(debt_bands_over_time(_positions(spark, root, DEFAULT_START, DEFAULT_STOP)), "debt_repartition_over_time")
 
 
 def borrower_positions_query(spark: SparkSession, root: str) -> DataFrame:

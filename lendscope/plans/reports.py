@@ -14,20 +14,10 @@ from pyspark.sql import functions as F
 
 from lendscope.config import DEFAULT_SNAPSHOT_DAY, DEFAULT_START, DEFAULT_STOP, REPORT_OUTPUTS
 
-# Sink order of each report: period first, then the label as text; matrices by asset key.
-REPORT_ORDER = {
-    "deposits_repartition_over_time": ["day", "deposit_category"],
-    "debt_repartition_over_time": ["day", "debt_category"],
-    "hf_over_time": ["day", "category"],
-    "ata_rep_over_time": ["day", "asset_from", "asset_to"],
-    "hf_per_decile": ["decile", "category"],
-    "ata_rep_per_decile": ["decile", "asset_from", "asset_to"],
-    "inter_per_decile": ["decile", "category"],
-}
 from lendscope.plans import activity, health, matrix, positions
 from lendscope.plans.store import store_position_values
 from lendscope.session import work_folder
-from lendscope.sources.csv_sink import read_report_csv, write_report_csv
+from lendscope.sources.csv_sink import read_report_csv, write_report_csv, written_report
 from lendscope.sources.tables import Tables
 
 
@@ -66,10 +56,7 @@ def run_all_reports(spark: SparkSession, tables: Tables, out_root: str, valued_p
     reports = chart_reports(valued, tables.reserves, tables.symbols, tables.emode, tables.events)
     counts = []
     for name in REPORT_OUTPUTS:
-        df = reports[name]
-        path = f"{out_root.rstrip('/')}/{name}"
-        write_report_csv(df, path, REPORT_ORDER[name])
-        back = read_report_csv(spark, path, df.schema)
+        back = written_report(reports[name], name, f"{out_root.rstrip('/')}/{name}")
         counts.append(back.groupBy().count().select(F.lit(name).alias("report"), F.col("count").alias("row_count")))
     out = counts[0]
     for c in counts[1:]:

@@ -70,25 +70,28 @@ def store_position_values(
     start: dt.date | None = None,
     stop: dt.date | None = None,
     days_per_job: int = 7,
+    resume: bool = False,
 ) -> DataFrame:
-    """Value the balance days of ``[start, stop]`` not yet stored and land them
-    partitioned by day; return the stored rows of the range.
+    """Value the balance days of ``[start, stop]`` and land them partitioned by
+    day; return the stored rows of the range.
 
-    Days are written in day order, ``days_per_job`` per job, so a stopped run
-    resumes from the first missing day. A day that fails valuation (missing
+    Stored days are valued anew, so corrected balances and prices show; a day
+    that has lost all its balances is emptied. With ``resume``, only days not yet
+    stored are valued: days are written in order, ``days_per_job`` per job, so a
+    stopped run goes on from the first missing day. A day that fails valuation (missing
     reserve or bad amount) fails its job, which writes nothing.
     """
-    wanted = sorted(r[0] for r in in_range(balances, start, stop).select("day").distinct().collect())
-    have = stored_days(spark, path)
-    missing = [d for d in wanted if d not in have]
-    for chunk in _chunks(missing, days_per_job):
+    wanted = {r[0] for r in in_range(balances, start, stop).select("day").distinct().collect()}
+    have = {d for d in stored_days(spark, path) if (start is None or d >= start) and (stop is None or d <= stop)}
+    for chunk in _chunks(sorted(wanted - have if resume else wanted | have), days_per_job):
         rows = position_values(balances.where(F.col("day").isin(chunk)), reserves, min(chunk), max(chunk), keep_decimals=True)
-        replace_days(rows, path)
+        marker = spark.createDataFrame([(d,) for d in chunk], "day date")
+        replace_days(rows.unionByName(marker, allowMissingColumns=True), path)
     return read_stored_positions(spark, path, start, stop)
 
 
 def read_stored_positions(spark: SparkSession, path: str, start=None, stop=None) -> DataFrame:
-    stored = in_range(spark.read.parquet(path), start, stop)
+    stored = in_range(spark.read.parquet(path), start, stop).where(F.col("user_address").isNotNull())
     return stored.select("day", "user_address", "asset", "decimals", "deposit_usd", "debt_usd", "liq_threshold")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions import digits_ok
+from lendscope.session import work_folder
 from lendscope.sources.tables import Tables
 
 COLUMNS = ["check_name", "table_name", "day", "place", "row_count"]
@@ -70,4 +71,7 @@ def input_violations(raw_balances: DataFrame, raw_reserves: DataFrame, raw_emode
 
 def input_violations_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
-    return input_violations(t.raw("user_balances"), t.raw("reserve_snapshots"), t.raw("emode_snapshots"))
+    found = input_violations(t.raw("user_balances"), t.raw("reserve_snapshots"), t.raw("emode_snapshots"))
+    path = f"{work_folder(spark, 'input_violations')}/violations"
+    found.write.parquet(path)
+    return spark.read.parquet(path)

@@ -4,8 +4,10 @@ Each landing job takes the raw feed as a DataFrame (read with a declared
 schema: Parquet, multi-line JSON or header CSV, see the ``read_*`` helpers),
 checks every record, writes good records to the landed table and bad ones,
 with a reason, to a quarantine table. Both are partitioned by day and written
-with dynamic partition overwrite: rerunning a day replaces that day, and a
-run resumes after the last landed day instead of landing a day twice.
+with dynamic partition overwrite. Days that the caller names are always landed
+anew and replace what was stored, also where no good or no bad row is left; without
+named days, a run takes those that are not stored yet. A marker row keeps the
+partition of a day that has no rows; the readers leave it out.
 """
 
 from __future__ import annotations
@@ -110,10 +112,27 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def _pending_days(spark: SparkSession, feed: DataFrame, landed_path: str, days: Iterable[dt.date] | None) -> list[dt.date]:
-    if days is None:
-        days = [r[0] for r in feed.select("day").distinct().collect()]
-    have = stored_days(spark, landed_path)
-    return sorted(d for d in set(days) if d is not None and d not in have)
+    if days is not None:
+        return sorted(set(days))
+    found = {r[0] for r in feed.select("day").distinct().collect()} - {None}
+    return sorted(found - stored_days(spark, landed_path))
+
+
+def _with_markers(rows: DataFrame, days: list[dt.date], actions: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` with a marker row for each day (and action), so that all their
+    partitions are written."""
+    spark = rows.sparkSession
+    if actions:
+        marks = spark.createDataFrame([(d, a) for d in days for a in actions], "day date, action string")
+    else:
+        marks = spark.createDataFrame([(d,) for d in days], "day date")
+    marked = rows.withColumn("_marker", F.lit(False))
+    return marked.unionByName(marks.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
+
+
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a landed or quarantine table."""
+    return spark.read.parquet(path).where(~F.col("_marker")).drop("_marker")
 
 
 def _land(
@@ -133,11 +152,12 @@ def _land(
         chunk = pending[i : i + days_per_job]
         part = feed.where(F.col("day").isin(chunk)).withColumn("_reason", reason)
         bad = part.where(F.col("_reason").isNotNull())
-        replace_days(bad.select(*[c for c in feed.columns], F.col("_reason").alias("reason")), quarantine_path)
+        bad = bad.select(*[c for c in feed.columns], F.col("_reason").alias("reason"))
+        replace_days(_with_markers(bad, chunk), quarantine_path)
         good = part.where(F.col("_reason").isNull()).select(*good_cols)
         if prepare_good is not None:
             good = prepare_good(good, chunk)
-        replace_days(good, landed_path, partition_cols)
+        replace_days(_with_markers(good, chunk, EVENT_ACTIONS if "action" in partition_cols else ()), landed_path, partition_cols)
 
 
 def ingest_balance_feed(
@@ -168,7 +188,7 @@ def ingest_balance_feed(
     ]
     typed = feed.select("day", *[F.col(f.name).cast(f.dataType) for f in BALANCE_FEED_SCHEMA.fields])
     _land(spark, typed, reason, cols, landed_path, quarantine_path, days, days_per_job)
-    return spark.read.parquet(landed_path).select("day", "user_address", "asset", "decimals", "scaled_deposit", "scaled_debt")
+    return read_landed(spark, landed_path).select("day", "user_address", "asset", "decimals", "scaled_deposit", "scaled_debt")
 
 
 def ingest_reserve_feed(
@@ -212,7 +232,7 @@ def ingest_reserve_feed(
         )
 
     _land(spark, typed, reason, cols, landed_path, quarantine_path, days, days_per_job, prepare_good=one_per_key)
-    return spark.read.parquet(landed_path).select(
+    return read_landed(spark, landed_path).select(
         "day", "asset", "liquidity_index", "borrow_index", "price_usd", "liq_threshold_bps"
     )
 
@@ -241,7 +261,7 @@ def ingest_emode_files(
     _land(
         spark, typed, reason, cols, landed_path, quarantine_path, days, days_per_job, prepare_good=lambda g, _d: g.distinct()
     )
-    return spark.read.parquet(landed_path).select("day", "user_address", "snapshot_block", "emode")
+    return read_landed(spark, landed_path).select("day", "user_address", "snapshot_block", "emode")
 
 
 def ingest_event_feed(
@@ -264,33 +284,19 @@ def ingest_event_feed(
         F.col("onBehalfOf").alias("on_behalf_of"),
         "transactionHash",
         "logIndex",
-        F.lit(False).alias("_marker"),
         "day",
         "action",
     ]
 
-    def with_markers(good: DataFrame, chunk) -> DataFrame:
-        marks = spark.createDataFrame([(d, a) for d in chunk for a in EVENT_ACTIONS], "day date, action string").select(
-            F.lit(None).cast("string").alias("caller"),
-            F.lit(None).cast("string").alias("on_behalf_of"),
-            F.lit(None).cast("string").alias("transactionHash"),
-            F.lit(None).cast("int").alias("logIndex"),
-            F.lit(True).alias("_marker"),
-            "day",
-            "action",
-        )
-        return good.unionByName(marks)
-
     _land(
         spark, typed, reason, cols, landed_path, quarantine_path, days, days_per_job,
-        partition_cols=("day", "action"), prepare_good=with_markers,
+        partition_cols=("day", "action"),
     )
     return read_landed_events(spark, landed_path)
 
 
 def read_landed_events(spark: SparkSession, landed_path: str) -> DataFrame:
-    landed = spark.read.parquet(landed_path)
-    return landed.where(~F.col("_marker")).select("day", "action", "caller", "on_behalf_of", "transactionHash", "logIndex")
+    return read_landed(spark, landed_path).select("day", "action", "caller", "on_behalf_of", "transactionHash", "logIndex")
 
 
 def load_symbol_table(raw: DataFrame) -> DataFrame:

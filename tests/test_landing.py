@@ -12,6 +12,7 @@ from lendscope.sources.ingest import (
     ingest_event_feed,
     ingest_reserve_feed,
     load_symbol_table,
+    read_landed,
 )
 from lendscope.sources.tables import Tables, emode_from_raw
 
@@ -28,14 +29,15 @@ def test_balance_landing_accounts_for_every_record(spark, data_dir):
     first = ingest_balance_feed(spark, raw, landed_path, quarantine_path, days=[dt.date(2025, 5, 1)])
     assert first.select("day").distinct().count() == 1
     landed = ingest_balance_feed(spark, raw, landed_path, quarantine_path)
-    quarantined = spark.read.parquet(quarantine_path)
-    assert landed.count() + quarantined.count() == raw.count()
+    quarantined = read_landed(spark, quarantine_path)
+    n_landed = landed.count()
+    assert n_landed + quarantined.count() == raw.count()
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     # Rerunning a day replaces it.
     again = ingest_balance_feed(spark, raw, landed_path, quarantine_path, days=[dt.date(2025, 5, 1)])
     assert again.count() == landed.count()
     ingest_balance_feed(spark, raw.where(F.col("day") == dt.date(2025, 5, 1)), landed_path, quarantine_path)
-    assert spark.read.parquet(landed_path).count() == landed.count()
+    assert read_landed(spark, landed_path).count() == n_landed
 
 
 def test_reserve_landing_one_row_per_key(spark, data_dir):
@@ -65,3 +67,18 @@ def test_symbol_table_keeps_symbols_exactly(spark, sf001):
     raw = Tables.at(spark, sf001).raw("reserve_symbols")
     got = load_symbol_table(raw)
     assert sorted(got.collect()) == sorted(raw.select(F.col("underlyingAsset").alias("asset"), "symbol").collect())
+
+
+def test_landing_a_named_day_again_replaces_it(spark, sf001):
+    day = dt.date(2025, 5, 1)
+    raw = Tables.at(spark, sf001).raw("user_balances").where(F.col("day") == day)
+    landed_path, quarantine_path = _paths(spark, "test_rerun")
+    ingest_balance_feed(spark, raw, landed_path, quarantine_path, days=[day])
+    corrected = raw.withColumn("scaledATokenBalance", F.lit("7"))
+    again = ingest_balance_feed(spark, corrected, landed_path, quarantine_path, days=[day])
+    assert {r[0] for r in again.select("scaled_deposit").distinct().collect()} == {"7"}
+    all_bad = raw.withColumn("scaledATokenBalance", F.lit("7\n"))
+    assert ingest_balance_feed(spark, all_bad, landed_path, quarantine_path, days=[day]).count() == 0
+    assert read_landed(spark, quarantine_path).count() == raw.count()
+    ingest_balance_feed(spark, raw, landed_path, quarantine_path, days=[day])
+    assert read_landed(spark, quarantine_path).count() == 0

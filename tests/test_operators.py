@@ -36,7 +36,7 @@ def test_exact_cuts_and_buckets(spark, weighted):
             rows.append((g, f"u{i}", rng.choice(pool), rng.randint(1, 4) if weighted else 1))
     rows.append((99, "x", None, 1))  # a NULL value is ignored; its group has no cuts
     df = spark.createDataFrame(rows, "g int, u string, x double, w int")
-    cuts = exact_quantile_cuts(df, ["g"], "x", "w" if weighted else None, partitions=7)
+    cuts = exact_quantile_cuts(df, ["g"], "x", "w" if weighted else None)
     got = {}
     for r in cuts.collect():
         got.setdefault(r["g"], {})[r["k"]] = r["cut"]
@@ -162,3 +162,23 @@ def test_pair_contributions(spark):
                 assert amount == pytest.approx(sum(contribs), rel=1e-12, abs=1e-12)
             assert known == pytest.approx(sum(x for x in contribs if x is not None), rel=1e-12, abs=1e-12)
         assert len([k for k in got if k[0] == u]) == len(cells)
+
+
+def test_exact_cuts_do_not_depend_on_reused_shuffles(spark):
+    values = spark.range(200_000).select((F.col("id") % 2).alias("g"), (F.xxhash64("id") / 1e9).alias("x"))
+    want = {
+        (r["g"], k): v
+        for r in values.groupBy("g").agg(F.expr("percentile(x, array(0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1))").alias("p")).collect()
+        for k, v in enumerate(r["p"])
+    }
+    names = ("spark.sql.adaptive.enabled", "spark.sql.exchange.reuse")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "false")
+        got = {(r["g"], r["k"]): r["cut"] for r in exact_quantile_cuts(values, ["g"], "x").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-9 * abs(want[k]) for k in want)

@@ -68,3 +68,15 @@ def test_violations_on_odd_tables(spark, data_dir):
     checks = {r["check_name"] for r in rows.select("check_name").distinct().collect()}
     assert {"bad_amount", "repeated_balance", "repeated_reserve", "null_price", "null_block"} <= checks
     assert "missing_reserve" not in checks
+
+
+def test_stored_values_follow_corrected_balances(spark, sf001):
+    t = Tables.at(spark, sf001)
+    day = dt.date(2025, 5, 1)
+    path = f"{work_folder(spark, 'test_corrected')}/valued"
+    store.store_position_values(spark, t.balances, t.reserves, path, day, day)
+    empty = t.balances.withColumn("scaled_deposit", F.lit("0"))
+    resumed = store.store_position_values(spark, empty, t.reserves, path, day, day, resume=True)
+    assert resumed.agg(F.sum("deposit_usd")).first()[0] > 0
+    assert store.store_position_values(spark, empty, t.reserves, path, day, day).agg(F.sum("deposit_usd")).first()[0] == 0
+    assert store.store_position_values(spark, empty.where("false"), t.reserves, path, day, day).count() == 0
