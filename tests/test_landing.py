@@ -35,7 +35,7 @@ def test_balance_landing_accounts_for_every_record(spark, data_dir):
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     # Rerunning a day replaces it.
     again = ingest_balance_feed(spark, raw, landed_path, quarantine_path, days=[dt.date(2025, 5, 1)])
-    assert again.count() == landed.count()
+    assert again.count() == n_landed
     ingest_balance_feed(spark, raw.where(F.col("day") == dt.date(2025, 5, 1)), landed_path, quarantine_path)
     assert read_landed(spark, landed_path).count() == n_landed
 
