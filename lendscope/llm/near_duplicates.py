@@ -6,21 +6,22 @@ and each keeps its smallest. A position without a shingle takes the value of
 another, found by a sequence of hashed probes that is the same in every document
 (optimal densification). Bands of positions are the keys of buckets.
 
-Within a bucket, candidate pairs form a star around the document that meets most
-others, instead of all pairs. Only members that this has not joined are tried
-with more centres, and last with every member of another component, so the groups
-are those of comparing all pairs in all buckets. Each candidate pair is confirmed
-on the full shingle sets.
+Members of a bucket whose signatures agree well enough are joined into stars, one
+edge per member instead of all pairs, and the stars of all buckets into clusters.
+A cluster's full shingle sets then settle which of its documents are linked. Both
+steps compare a document only with those not yet reached from it, which finds the
+same groups as comparing all pairs. Groups too large for one task are split into
+blocks that meet pair by pair.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import component_labels
@@ -31,11 +32,11 @@ SHINGLE_WORDS = 5
 #: A pair at the threshold of 0.75 misses all buckets with a chance of 4 in a million.
 BANDS, BAND_ROWS = 64, 6
 PROBES = 64
-#: Centres of a bucket's stars in each round; None takes all members that are left.
-CENTRES = (1, 12, None)
 #: A pair is looked at only if its signatures agree on this share of positions,
 #: as those at the threshold do but for a deviation of five times the usual.
 LEAST_AGREEMENT = 0.6
+#: What one task compares: members of buckets, and shingles of clusters.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 20_000, 1_000_000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -106,38 +107,76 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets overlap by ``percent`` of their union at least."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(shared * 100 >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
+def star_roots(count: int, linked: Callable[[int], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` items the first one reachable over links; ``linked``
+    marks the items that a given one is linked with."""
+    roots, rest = np.arange(count), np.arange(count)
+    while len(rest):
+        root, rest = rest[0], rest[1:]
+        reached = [root]
+        while reached and len(rest):
+            near = linked(reached.pop())[rest]
+            roots[rest[near]] = root
+            reached.extend(rest[near])
+            rest = rest[~near]
+    return roots
+
+
+def alike_roots(digits: np.ndarray) -> np.ndarray:
+    """Stars of the signatures that agree on ``LEAST_AGREEMENT`` of their positions."""
+    bits = np.stack(digits).view(np.uint64)
+    # Half the bits of the positions that differ do so.
+    most = int((1 - LEAST_AGREEMENT) * BANDS * BAND_ROWS / 2)
+    return star_roots(len(bits), lambda k: np.bitwise_count(bits ^ bits[k]).sum(1) <= most)
+
+
+def linked_roots(sets: np.ndarray, percent: int) -> np.ndarray:
+    """Stars of the shingle sets that share ``percent`` of their union."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+
+    def linked(k: int) -> np.ndarray:
+        own = np.zeros(len(values), np.int32)
+        own[codes[starts[k] : ends[k]]] = 1
+        shared = np.add.reduceat(own[codes], starts)
+        return shared * 100 >= percent * (sizes + sizes[k] - shared)
+
+    return star_roots(len(sizes), linked)
 
 
-def _star_pairs(members: DataFrame, centres: int | None) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each bucket's first ``centres`` members with the members of other
-    components, and the buckets without those centres.
+def _stars(rows: DataFrame, value: str, weight: Column, block: int, roots: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Links ``a, b`` that join the rows ``group, doc_id, value`` of each group as
+    ``roots`` does.
 
-    Members of small components come first, as a bucket of one large component and
-    a few others is settled by the others; then those that meet most documents.
+    A task takes many small groups or, of a group that weighs more than ``block``,
+    two blocks.
     """
-    groups = members.groupBy("bucket", "component").agg(F.count("*").alias("alike"))
-    open_buckets = groups.groupBy("bucket").agg(F.count("*").alias("components")).where("components > 1").select("bucket")
-    ranked = members.join(groups, ["bucket", "component"]).join(open_buckets, "bucket", "left_semi").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("alike", F.desc("met"), "doc_id"))
+    weights = reusable(rows.groupBy("group").agg(F.sum(weight).alias("weight"), F.count("*").alias("n")).where("n > 1"))
+    shares = int((weights.agg(F.sum("weight")).first()[0] or 0) // block) + 1
+    blocks = F.ceil(F.col("weight") / block).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    others = F.when(blocks > 1, F.array_remove(F.sequence(F.lit(0), blocks - 1), own)).otherwise(F.array(F.lit(-1)))
+    share = F.when(F.col("other") < 0, F.pmod(F.xxhash64("group"), F.lit(shares))).otherwise(F.col("group"))
+    dealt = (
+        rows.join(weights, "group")
+        .select("group", "doc_id", value, own.alias("own"), F.explode(others).alias("other"))
+        .select("group", "doc_id", value, share.alias("share"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    ranked = reusable(ranked.select("bucket", "doc_id", "met", "digits", "component", "rank"))
-    is_centre = F.col("rank") <= centres if centres else F.lit(True)
-    centre = ranked.where(is_centre).select(
-        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("rank").alias("a_rank"), F.col("digits").alias("a_digits")
-    )
-    # Half the bits of the positions that differ do so.
-    numbers = range(BANDS * BAND_ROWS // 64)
-    differing = sum((F.bit_count(F.col("digits")[k].bitwiseXOR(F.col("a_digits")[k])) for k in numbers), F.lit(0))
-    alike = differing <= int((1 - LEAST_AGREEMENT) * BANDS * BAND_ROWS / 2)
-    pairs = ranked.join(centre, "bucket").where((F.col("component") != F.col("a_component")) & (F.col("rank") > F.col("a_rank")) & alike)
-    pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    return pairs, ranked.where(~is_centre).drop("rank")
+
+    def join(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["group", "doc_id"], ignore_index=True)
+        keys, values, groups = (part[name].to_numpy() for name in ("doc_id", value, "group"))
+        found = np.arange(len(part))
+        edges = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1], [True])))
+        for start, end in zip(edges[:-1], edges[1:]):
+            if end - start > 1:
+                found[start:end] = start + roots(values[start:end])
+        links = pd.DataFrame({"a": keys[found], "b": keys})
+        return links[links["a"] != links["b"]].drop_duplicates()
+
+    return dealt.groupBy("share", "low", "high").applyInPandas(join, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -151,34 +190,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     sketch = reusable(sketches(docs))
     # Equal sets are one node from here on.
-    copies = reusable(
-        sketch.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    nodes = reusable(
+        sketch.where("digest is not null")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.first("bands").alias("bands"), F.first("digits").alias("digits"))
     )
-    firsts = sketch.select("doc_id", "digest").join(copies, "digest")
-    copy_links = firsts.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a <> b").distinct()
-    copy_links = reusable(copy_links)
-    nodes = sketch.join(copy_links.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    buckets = nodes.select("doc_id", F.explode("bands").alias("bucket"))
-    members = reusable(buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1"))
-    candidates = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    candidates = reusable(candidates.join(nodes.select("doc_id", "digits").dropDuplicates(["doc_id"]), "doc_id"))
-    sets = reusable(shingle_sets(docs.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
-
-    links = copy_links
-    members = members.join(candidates, "doc_id").select("bucket", "doc_id", "met", "digits", F.col("doc_id").alias("component"))
-    for centres in CENTRES:
-        pairs, members = _star_pairs(members, centres)
-        found = reusable(_confirmed(pairs, sets, percent))
-        links = links.unionByName(found)
-        if centres is None or members.isEmpty():
-            break
-        labels = reusable(component_labels(links))
-        members = (
-            members.drop("component")
-            .join(labels, members["doc_id"] == labels["node"], "left")
-            .select("bucket", "doc_id", "met", "digits", F.coalesce("component", "doc_id").alias("component"))
-        )
-    labels = component_labels(links)
+    firsts = nodes.where("n > 1").select("digest", F.col("doc_id").alias("a"))
+    copy_links = sketch.select("digest", F.col("doc_id").alias("b")).join(firsts, "digest").select("a", "b")
+
+    buckets = nodes.select("doc_id", F.explode("bands").alias("group"))
+    members = reusable(buckets.withColumn("n", F.count("*").over(Window.partitionBy("group"))).where("n > 1").drop("n"))
+    members = members.join(nodes.select("doc_id", "digits"), "doc_id")
+    alike = _stars(members, "digits", F.lit(1), BLOCK_MEMBERS, alike_roots)
+    clusters = reusable(component_labels(alike).select(F.col("node").alias("doc_id"), F.col("component").alias("group")))
+
+    sets = shingle_sets(docs.join(clusters, "doc_id", "left_semi")).where(F.size("shingles") > 0)
+    sets = reusable(sets.join(clusters, "doc_id"))
+    links = _stars(sets, "shingles", F.size("shingles"), BLOCK_SHINGLES, lambda found: linked_roots(found, percent))
+    labels = component_labels(copy_links.unionByName(links))
     component = F.coalesce("component", "doc_id")
     return sketch.join(labels, sketch["doc_id"] == labels["node"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")

@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from lendscope.llm import near_duplicates as near_duplicates_module
 from lendscope.llm.components import component_labels
 from lendscope.llm.conversations import quotation_threads
 from lendscope.llm.embedding_index import near_vectors
@@ -33,7 +35,10 @@ def test_components_of_chains_stars_and_loops(spark):
     assert component_labels(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("members, shingles", [(20_000, 1_000_000), (3, 200)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, members, shingles):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_MEMBERS", members)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", shingles)
     draw = random.Random(2)
     words = [f"w{i}" for i in range(500)]
     texts = [None, "", " ", "a", "A", "a b c", "A  b\nc", "É x"]
@@ -61,6 +66,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_share_its_component(spark):
+    texts = ["a b c d e f g", "h i j k l m n", "o p q r s t u"]
+    rows = [(1, texts[0]), (2, texts[1]), (3, texts[0]), (3, texts[1]), (3, None), (4, texts[2]), (4, texts[2])]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(1, 1), (2, 1), (3, 1), (3, 1), (3, 1), (4, 4), (4, 4)]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(1)
     centres = random_.normal(size=(12, 64))
