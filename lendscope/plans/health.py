@@ -159,11 +159,14 @@ def liquidation_exposure(positions: DataFrame, hf_rows: DataFrame) -> DataFrame:
 
 def health_band_transitions(hf_rows: DataFrame, start: dt.date | None = None) -> DataFrame:
     """Per day: depositors present the day before and that day, by (previous band, band)."""
-    prev = hf_rows.select(
-        F.date_add("day", 1).alias("day"), "user_address", F.col("category").alias("from_category")
-    )
-    cur = hf_rows.select("day", "user_address", F.col("category").alias("to_category"))
-    moved = cur.join(prev, ["day", "user_address"])
+    by_day = Window.partitionBy("user_address").orderBy("day")
+    moved = hf_rows.select(
+        "day",
+        "user_address",
+        F.lag("day").over(by_day).alias("_before"),
+        F.lag("category").over(by_day).alias("from_category"),
+        F.col("category").alias("to_category"),
+    ).where(F.date_add("_before", 1) == F.col("day"))
     if start is not None:
         moved = moved.where(F.col("day") > F.lit(start))
     return moved.groupBy("day", "from_category", "to_category").agg(F.count(F.lit(1)).alias("accounts"))

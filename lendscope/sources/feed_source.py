@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-from lendscope.plans.store import replace_days
+from lendscope.plans.store import read_if_exists, replace_days
 
 SOURCE_NAME = "daily_feeds"
 
@@ -131,8 +131,10 @@ def fetch_feeds(
 def land_feed(fetched: DataFrame, feed: str, schema: StructType, path: str) -> DataFrame:
     """Parse one feed's records with ``schema`` and land them partitioned by day.
 
-    Returns the typed rows (``day`` plus the schema's fields).
+    Returns the landed table (``day`` plus the schema's fields), so that using it
+    fetches nothing again.
     """
     parsed = fetched.where(F.col("feed") == feed).select("day", F.from_json("record", schema).alias("r")).select("day", "r.*")
     replace_days(parsed, path)
-    return parsed
+    landed = read_if_exists(fetched.sparkSession, path)
+    return fetched.sparkSession.createDataFrame([], parsed.schema) if landed is None else landed.select(parsed.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.config import COUNTED_ACTIONS, DEFAULT_START
@@ -14,7 +14,7 @@ from lendscope.operators.latest import latest_per_key
 from lendscope.plans.emode import ORDER
 from lendscope.plans.health import health_bands_over_time, health_factors, weighted_totals
 from lendscope.plans.positions import position_values
-from lendscope.plans.store import read_if_exists, replace_days, stored_days
+from lendscope.plans.store import read_if_exists, replace_days
 from lendscope.sources.tables import balances_from_raw, emode_from_raw, events_from_raw
 from lendscope.streaming.common import latest_rows, run_available, write_batch
 
@@ -76,10 +76,11 @@ def stream_block_day_counts(events: DataFrame, work: str, lateness_days: int = 3
     final once the latest block day seen is more than ``lateness_days`` ahead
     of it, and all days are final when the stream ends.
     """
-    ts = F.col("blockTimestamp").cast("timestamp")
+    # The block day's midnight in UTC, whatever the session's time zone.
+    ts = F.timestamp_seconds(F.unix_date(F.to_date("blockTimestamp")) * 86400)
     rows = events.select(ts.alias("event_ts"), "action").withWatermark("event_ts", f"{lateness_days} days")
     counts = rows.groupBy(F.window("event_ts", "1 day").alias("w"), "action").agg(F.count(F.lit(1)).alias("events"))
-    out = counts.select(F.to_date(F.col("w.start")).alias("block_day"), "action", "events")
+    out = counts.select(F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).alias("block_day"), "action", "events")
     log = f"{work}/log"
     run_available(out, "update", f"{work}/checkpoint", lambda df, bid: write_batch(df, bid, log))
     spark = events.sparkSession
@@ -98,8 +99,9 @@ def stream_health_bands(
 
     ``balances`` streams in day order; a day is complete when a later day's
     rows arrive, or when the stream ends. Incoming rows are staged per batch;
-    complete days not yet emitted are valued against the reserve and e-mode
-    tables and written to the output, one partition per day.
+    complete days are valued against the reserve and e-mode tables and written
+    to the output, one partition per day. A day that receives rows after it was
+    emitted is emitted again, with all its rows.
     """
     spark = balances.sparkSession
     staging, seen, output = f"{work}/staging", f"{work}/days_seen", f"{work}/bands"
@@ -113,22 +115,23 @@ def stream_health_bands(
         bands = health_bands_over_time(health_factors(weighted_totals(positions, emode, min(days), max(days), history_start)))
         replace_days(bands, output)
 
-    def days_seen() -> list[dt.date]:
+    def newest_day(batches: Column) -> list[dt.date]:
         table = read_if_exists(spark, seen)
-        return [] if table is None else sorted({r[0] for r in table.select("day").distinct().collect()})
+        newest = None if table is None else table.where(batches).select(F.max("day")).first()[0]
+        return [] if newest is None else [newest]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Rows are staged by day; the days of the batch go to a small table of
-        # days seen, so finding complete days never reads the staged rows.
+        # days seen, so finding the newest day never reads the staged rows.
         batch.write.mode("overwrite").partitionBy("day").parquet(f"{staging}/batch_id={batch_id}")
         write_batch(batch.select("day").distinct(), batch_id, seen)
-        staged_days = days_seen()
-        done = stored_days(spark, output)
-        emit([d for d in staged_days[:-1] if d not in done and d >= start])
+        # Only the newest day waits for a later one.
+        waiting = newest_day(F.col("batch_id") < batch_id)
+        changed = [r[0] for r in batch.select("day").distinct().collect()]
+        emit(sorted({*waiting, *changed} - {max([*waiting, *changed], default=None)}))
 
     run_available(typed.where(F.col("day") >= F.lit(start)), "append", f"{work}/checkpoint", on_batch)
-    last = days_seen()[-1:]
-    emit(last)
+    emit(newest_day(F.lit(True)))
     out = read_if_exists(spark, output)
     if out is None:
         return spark.createDataFrame([], "category string, quantity bigint, day date, hf_ratio double")

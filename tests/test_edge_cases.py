@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendscope.config import ACTIVITY_EDGES, ACTIVITY_LABELS, HEALTH_EDGES, HEALTH_LABELS, SIZE_EDGES, SIZE_LABELS
 from lendscope.functions import band_label
 from lendscope.plans import activity, deciles, health, matrix, positions
+from lendscope.plans.market import depositor_churn
 from lendscope.session import work_folder
 from lendscope.sources.ingest import BALANCE_FEED_SCHEMA, read_json_feed
 from lendscope.sources.tables import emode_from_raw, events_from_raw, reserves_from_raw
@@ -165,3 +166,12 @@ def test_missing_emode_can_be_set(spark):
     mode0 = health.weighted_totals(pos, emode, DAY, DAY, None, missing_emode=0).collect()[0]
     assert flat["weighted_collateral_usd"] == pytest.approx(950)
     assert mode0["weighted_collateral_usd"] == pytest.approx(500)
+
+
+def test_churn_has_a_row_for_days_without_depositors(spark):
+    day = lambda n: dt.date(2025, 5, n)
+    rows = [(day(1), "a"), (day(1), "b"), (day(2), "b"), (day(2), "c"), (day(5), "b")]
+    got = depositor_churn(spark.createDataFrame(rows, "day date, user_address string"), day(1), day(6)).collect()
+    assert sorted((r["day"].day, r["joined"], r["departed"], r["stayed"]) for r in got) == [
+        (2, 1, 1, 1), (3, 0, 2, 0), (4, 0, 0, 0), (5, 1, 0, 0), (6, 0, 1, 0),
+    ]

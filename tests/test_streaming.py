@@ -13,7 +13,7 @@ from lendscope.session import work_folder
 from lendscope.sources.tables import Tables
 from lendscope.streaming import queries, streaming_sql
 from lendscope.streaming.common import table_stream
-from lendscope.streaming.jobs import stream_health_bands, stream_interaction_counts
+from lendscope.streaming.jobs import stream_block_day_counts, stream_health_bands, stream_interaction_counts
 from tests.compare import assert_matches_sql, assert_same_rows
 
 CASES = [
@@ -58,3 +58,26 @@ def test_health_bands_across_batches(spark, data_dir):
     got = stream_health_bands(stream, t.reserves, t.emode, f"{folder}/work")
     want = health.health_bands_over_time_query(spark, root)
     assert_same_rows(got.toPandas(), want.toPandas(), rel=1e-9, abs_=1e-9)
+
+
+def test_health_bands_of_a_day_split_over_two_runs(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables.at(spark, root)
+    raw = t.raw("user_balances")
+    folder = work_folder(spark, "test_stream_split_day")
+    first, second = dt.date(2025, 5, 1), dt.date(2025, 5, 2)
+    half = F.pmod(F.xxhash64("user_address"), F.lit(2)) == 0
+    for part in (half & (F.col("day") == first), (~half & (F.col("day") == first)) | (F.col("day") == second)):
+        raw.where(part).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+        got = stream_health_bands(table_stream(spark, f"{folder}/feed", "*.parquet"), t.reserves, t.emode, f"{folder}/work")
+    want = health.health_bands_over_time_query(spark, root).where(F.col("day") <= second)
+    assert_same_rows(got.toPandas(), want.toPandas(), rel=1e-9, abs_=1e-9)
+
+
+def test_block_days_do_not_depend_on_the_session_time_zone(spark, sf001, duck001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = stream_block_day_counts(table_stream(spark, sf001, "protocol_events.parquet"), work_folder(spark, "test_zone"))
+        assert_matches_sql(got, duck001, streaming_sql.STREAMING_EVENT_COUNTS_BY_BLOCK_DAY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
