@@ -30,8 +30,7 @@ from lendscope.plans.deciles import depositor_days, user_deposit_deciles
 from lendscope.functions import digits_ok
 from lendscope.operators.broadcast import bounded_broadcast
 from lendscope.plans.health import at_risk_accounts, health_factors, weighted_totals
-from lendscope.plans.matrix import symbol_table
-from lendscope.plans.positions import depositors, in_range, parsed_reserves, position_values, user_totals
+from lendscope.plans.positions import depositors, in_range, parsed_reserves, position_values, symbol_table, user_totals
 from lendscope.session import reusable
 from lendscope.sources.csv_sink import written_report
 from lendscope.sources.tables import Tables

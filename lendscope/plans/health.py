@@ -25,6 +25,7 @@ from lendscope.config import (
     HEALTH_LABELS,
 )
 from lendscope.functions import band_label, health_factor
+from lendscope.operators.broadcast import bounded_broadcast
 from lendscope.operators.shares import share_of_group
 from lendscope.plans.emode import attach_emode, effective_thresholds, emode_intervals
 from lendscope.plans.deciles import user_deposit_deciles
@@ -32,8 +33,10 @@ from lendscope.plans.positions import (
     account_day_sums,
     clean_reserves,
     depositors,
+    holdings,
     in_range,
     position_values,
+    symbol_table,
 )
 from lendscope.session import reusable
 from lendscope.sources.csv_sink import written_report
@@ -157,6 +160,36 @@ def liquidation_exposure(positions: DataFrame, hf_rows: DataFrame) -> DataFrame:
     )
 
 
+def liquidation_price_levels(positions: DataFrame, hf_rows: DataFrame, symbols: DataFrame, step_pct: int = 5) -> DataFrame:
+    """``asset, symbol, drop_from_pct, accounts, collateral_usd, debt_usd``: how far
+    the price of one asset alone must fall until borrowers can be liquidated.
+
+    ``positions`` has one row per holding. An account with a health factor of at
+    least 1 counts under each asset whose fall can bring it to 1, at the multiple
+    of ``step_pct`` at or below that fall; ``collateral_usd`` is what it holds of
+    the asset and ``debt_usd`` all that it owes.
+    """
+    safe = hf_rows.where((F.col("debt_usd") > 0) & (F.col("hf") >= 1)).select(
+        "day", "user_address", "emode", "weighted_collateral_usd", F.col("debt_usd").alias("_owed")
+    )
+    threshold = F.when(F.col("emode") == 0, F.col("liq_threshold")).otherwise(F.lit(EMODE_THRESHOLD))
+    held, own_debt = F.coalesce("deposit_usd", F.lit(0.0)), F.coalesce("debt_usd", F.lit(0.0))
+    # What a fall to nothing would take from the account's margin.
+    at_stake = held * threshold - own_debt
+    drops = (
+        positions.join(safe, ["day", "user_address"])
+        .select("asset", held.alias("_held"), "_owed", at_stake.alias("_stake"), (F.col("weighted_collateral_usd") - F.col("_owed")).alias("_margin"))
+        .where((F.col("_stake") > 0) & (F.col("_margin") < F.col("_stake")))
+    )
+    level = (F.floor(F.try_divide(F.col("_margin"), F.col("_stake")) * 100 / step_pct) * step_pct).cast("int")
+    levels = drops.groupBy("asset", level.alias("drop_from_pct")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("_held").alias("collateral_usd"), F.sum("_owed").alias("debt_usd")
+    )
+    return levels.join(bounded_broadcast(symbol_table(symbols)), "asset", "left").select(
+        "asset", "symbol", "drop_from_pct", "accounts", "collateral_usd", "debt_usd"
+    )
+
+
 def health_band_transitions(hf_rows: DataFrame, start: dt.date | None = None) -> DataFrame:
     """Per day: depositors present the day before and that day, by (previous band, band)."""
     by_day = Window.partitionBy("user_address").orderBy("day")
@@ -270,9 +303,17 @@ def debt_by_health_band_over_time_query(spark: SparkSession, root: str) -> DataF
 
 def liquidation_exposure_over_time_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
-    positions = position_values(t.balances, t.reserves, DEFAULT_START, DEFAULT_STOP)
-    hf = health_factors(weighted_totals(positions, t.emode, DEFAULT_START, DEFAULT_STOP, None))
-    return liquidation_exposure(positions, hf)
+    held = reusable(holdings(position_values(t.balances, t.reserves, DEFAULT_START, DEFAULT_STOP)))
+    hf = health_factors(weighted_totals(held, t.emode, DEFAULT_START, DEFAULT_STOP, None))
+    return liquidation_exposure(held, hf)
+
+
+def liquidation_price_levels_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    day = DEFAULT_SNAPSHOT_DAY
+    held = reusable(holdings(position_values(t.balances, t.reserves, day, day)))
+    hf = health_factors(weighted_totals(held, t.emode, day, day, None))
+    return liquidation_price_levels(held, hf, t.symbols)
 
 
 def health_bands_by_decile_query(spark: SparkSession, root: str) -> DataFrame:

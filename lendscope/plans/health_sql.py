@@ -183,3 +183,21 @@ GROUP BY v.day, v.asset"""
 EMODE_CATEGORY_EXPOSURE_SQL = with_ctes(*hf_ctes(None)) + """SELECT day, emode, has_record, CAST(COUNT(*) AS BIGINT) AS depositors,
        SUM(deposit_usd) AS deposit_usd, SUM(debt_usd) AS debt_usd, SUM(weighted_collateral_usd) AS weighted_collateral_usd
 FROM hfb GROUP BY ALL"""
+
+LIQUIDATION_PRICE_LEVELS_SQL = with_ctes(
+    *hf_ctes(None),
+    """assets AS (
+    SELECT user_address, asset, SUM(COALESCE(deposit_usd, 0)) AS d, SUM(COALESCE(debt_usd, 0)) AS b,
+           SUM(COALESCE(threshold * deposit_usd, 0)) AS w
+    FROM thresholds WHERE day = DATE '2025-06-30' GROUP BY ALL
+)""",
+    """drops AS (
+    SELECT a.asset, a.d, h.debt_usd, (h.weighted_collateral_usd - h.debt_usd) / (a.w - a.b) AS fall
+    FROM assets a JOIN hf h ON h.user_address = a.user_address AND h.day = DATE '2025-06-30'
+    WHERE h.debt_usd > 0 AND h.hf >= 1 AND a.w > a.b
+)""",
+) + """SELECT l.asset, s.symbol, l.drop_from_pct, l.accounts, l.collateral_usd, l.debt_usd FROM (
+    SELECT asset, CAST(5 * floor(100 * fall / 5) AS INTEGER) AS drop_from_pct, CAST(COUNT(*) AS BIGINT) AS accounts,
+           SUM(d) AS collateral_usd, SUM(debt_usd) AS debt_usd
+    FROM drops WHERE fall < 1 GROUP BY ALL
+) l LEFT JOIN reserve_symbols s ON s.underlyingAsset = l.asset"""

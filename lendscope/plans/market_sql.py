@@ -38,3 +38,37 @@ DEPOSITOR_CHURN_OVER_TIME_SQL = with_ctes(*BASE) + f"""SELECT d.day,
        CAST((SELECT COUNT(*) FROM depositors c WHERE c.day = d.day
               AND EXISTS (SELECT 1 FROM depositors p WHERE p.day = d.day - 1 AND p.user_address = c.user_address)) AS BIGINT) AS stayed
 FROM (SELECT DISTINCT day FROM depositors WHERE day > {START} AND day <= {STOP}) d"""
+
+
+UTILIZATION_OVER_TIME_SQL = """WITH listed AS (
+    SELECT DISTINCT day, underlyingAsset AS asset, CAST(liquidityIndex AS DOUBLE) * 1e-27 AS li, CAST(variableBorrowIndex AS DOUBLE) * 1e-27 AS bi,
+           CAST(liquidityRate AS DOUBLE) * 1e-27 AS supply_rate, CAST(variableBorrowRate AS DOUBLE) * 1e-27 AS borrow_rate
+    FROM reserve_snapshots
+), held AS (
+    SELECT day, underlyingAsset AS asset, SUM(CAST(scaledATokenBalance AS DOUBLE) / pow(10.0, decimals)) AS deposits,
+           SUM(CAST(scaledVariableDebt AS DOUBLE) / pow(10.0, decimals)) AS debt
+    FROM user_balances GROUP BY ALL
+), tokens AS (
+    SELECT day, asset, COALESCE(deposits * li, 0) AS deposits, COALESCE(debt * bi, 0) AS debt, supply_rate, borrow_rate
+    FROM listed LEFT JOIN held USING (day, asset)
+)
+SELECT t.day, t.asset, s.symbol, deposits, debt, CASE WHEN deposits <> 0 THEN debt / deposits END AS utilization, supply_rate, borrow_rate
+FROM tokens t LEFT JOIN reserve_symbols s ON s.underlyingAsset = t.asset"""
+
+DEPOSITOR_COHORT_RETENTION_SQL = with_ctes(
+    *BASE,
+    f"""ranged AS (
+    SELECT *, CAST(date_trunc('week', day) AS DATE) AS week FROM depositors WHERE day BETWEEN {START} AND {STOP}
+)""",
+    "cohorts AS (SELECT user_address, MIN(week) AS cohort_week FROM ranged GROUP BY user_address)",
+    "sizes AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM cohorts GROUP BY cohort_week)",
+    f"""weeks AS (
+    SELECT CAST(date_trunc('week', day) AS DATE) AS week, MAX(day) AS closing FROM user_balances
+    WHERE day BETWEEN {START} AND {STOP} GROUP BY 1
+)""",
+) + """SELECT s.cohort_week, w.week, CAST(s.cohort_size AS BIGINT) AS cohort_size, CAST(COUNT(DISTINCT r.user_address) AS BIGINT) AS retained,
+       COUNT(DISTINCT r.user_address) / s.cohort_size AS retention,
+       COALESCE(SUM(r.deposit_usd) FILTER (WHERE r.day = w.closing), 0) AS deposit_usd
+FROM sizes s JOIN weeks w ON w.week >= s.cohort_week JOIN cohorts c ON c.cohort_week = s.cohort_week
+LEFT JOIN ranged r ON r.user_address = c.user_address AND r.week = w.week
+GROUP BY s.cohort_week, w.week, s.cohort_size"""

@@ -31,15 +31,6 @@ from lendscope.sources.tables import Tables
 ACCOUNT_DAY = ["day", "user_address"]
 
 
-def symbol_table(symbols: DataFrame) -> DataFrame:
-    """``asset, symbol``, one row per asset; a repeated asset fails the job."""
-    per_asset = F.count(F.lit(1)).over(Window.partitionBy("asset"))
-    checked = symbols.select("asset", "symbol").withColumn(
-        "_ok", F.when(per_asset > 1, F.raise_error(F.lit("repeated asset in the symbol table"))).otherwise(F.lit(True))
-    )
-    return checked.where("_ok").drop("_ok")
-
-
 def asset_pair_grid(reserves: DataFrame, symbols: DataFrame, start: dt.date | None, stop: dt.date | None) -> DataFrame:
     """``day, asset_from, asset_to, symbol_from, symbol_to, category`` for every
     ordered pair of assets with a reserve row that day, diagonal included."""

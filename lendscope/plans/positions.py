@@ -117,6 +117,23 @@ def position_values(
     return joined.select(*cols, *[F.col(c) for c in carry])
 
 
+def symbol_table(symbols: DataFrame) -> DataFrame:
+    """``asset, symbol``, one row per asset; a repeated asset fails the job."""
+    per_asset = F.count(F.lit(1)).over(Window.partitionBy("asset"))
+    checked = symbols.select("asset", "symbol").withColumn(
+        "_ok", F.when(per_asset > 1, F.raise_error(F.lit("repeated asset in the symbol table"))).otherwise(F.lit(True))
+    )
+    return checked.where("_ok").drop("_ok")
+
+
+def holdings(positions: DataFrame) -> DataFrame:
+    """Positions with the repeated rows of an account, day and asset added up:
+    totals per account and per asset both follow from it."""
+    return positions.groupBy("day", "user_address", "asset", "liq_threshold").agg(
+        F.sum("deposit_usd").alias("deposit_usd"), F.sum("debt_usd").alias("debt_usd")
+    )
+
+
 def account_day_sums(positions: DataFrame, emode_threshold: float = EMODE_THRESHOLD) -> DataFrame:
     """Per account and day: totals, row count, and both candidate weighted sums.
 

@@ -73,18 +73,45 @@ def stream_block_day_counts(events: DataFrame, work: str, lateness_days: int = 3
 
     The watermark lets Spark drop rows later than that and evict finished
     days from the state. Changed counts are logged per batch; a block day is
-    final once the latest block day seen is more than ``lateness_days`` ahead
-    of it, and all days are final when the stream ends.
+    published (``work/published``) once the latest block day seen is more than
+    ``lateness_days`` ahead of it, and the days still open when the stream ends.
+    Events without a block time count under a null day.
     """
+    spark = events.sparkSession
+    log, published = f"{work}/log", f"{work}/published"
     # The block day's midnight in UTC, whatever the session's time zone.
     ts = F.timestamp_seconds(F.unix_date(F.to_date("blockTimestamp")) * 86400)
-    rows = events.select(ts.alias("event_ts"), "action").withWatermark("event_ts", f"{lateness_days} days")
-    counts = rows.groupBy(F.window("event_ts", "1 day").alias("w"), "action").agg(F.count(F.lit(1)).alias("events"))
-    out = counts.select(F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).alias("block_day"), "action", "events")
-    log = f"{work}/log"
-    run_available(out, "update", f"{work}/checkpoint", lambda df, bid: write_batch(df, bid, log))
-    spark = events.sparkSession
-    return latest_rows(spark.read.parquet(log), ["block_day", "action"]).select("block_day", "action", "events")
+    # Spark drops rows at the watermark itself, hence one more day.
+    rows = events.select(ts.alias("event_ts"), "action").withWatermark("event_ts", f"{lateness_days + 1} days")
+    counts = rows.groupBy("event_ts", "action").agg(F.count(F.lit(1)).alias("events"))
+    out = counts.select(F.date_from_unix_date((F.unix_seconds("event_ts") / 86400).cast("int")).alias("block_day"), "action", "events")
+
+    def publish(days: Column) -> None:
+        replace_days(latest_rows(spark.read.parquet(log).where(days), ["block_day", "action"]), published, ["block_day"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, log)
+        logged = spark.read.parquet(log)
+        newest = F.max("block_day")
+        before = logged.where(F.col("batch_id") < batch_id).select(newest).first()[0]
+        now = logged.select(newest).first()[0]
+        if now is None:
+            return
+        day, late = F.col("block_day"), dt.timedelta(days=lateness_days)
+        changed = [r[0] for r in logged.where((F.col("batch_id") == batch_id) & day.isNotNull()).select("block_day").distinct().collect()]
+        newly_final = F.lit(True) if before is None else day >= F.lit(before - late)
+        publish((day < F.lit(now - late)) & (newly_final | day.isin(changed)))
+
+    run_available(out, "update", f"{work}/checkpoint", on_batch)
+    if read_if_exists(spark, log) is None:
+        return spark.createDataFrame([], "block_day date, action string, events bigint")
+    newest = spark.read.parquet(log).select(F.max("block_day")).first()[0]
+    still_open = F.col("block_day").isNull()
+    if newest is not None:
+        still_open = still_open | (F.col("block_day") >= F.lit(newest - dt.timedelta(days=lateness_days)))
+    publish(still_open)
+    counted = spark.read.schema("action string, events bigint, block_day date").parquet(published)
+    return counted.select("block_day", "action", "events")
 
 
 def stream_health_bands(

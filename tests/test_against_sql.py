@@ -46,6 +46,9 @@ CASES = [
     (market.asset_exposure_over_time_query, market_sql.ASSET_EXPOSURE_OVER_TIME_SQL),
     (market.top_depositors_query, market_sql.TOP_DEPOSITORS_SQL),
     (market.depositor_churn_over_time_query, market_sql.DEPOSITOR_CHURN_OVER_TIME_SQL),
+    (market.utilization_over_time_query, market_sql.UTILIZATION_OVER_TIME_SQL),
+    (market.depositor_cohort_retention_query, market_sql.DEPOSITOR_COHORT_RETENTION_SQL),
+    (health.liquidation_price_levels_query, health_sql.LIQUIDATION_PRICE_LEVELS_SQL),
 ]
 
 

@@ -70,6 +70,24 @@ def test_violations_on_odd_tables(spark, data_dir):
     assert "missing_reserve" not in checks
 
 
+def test_violations_of_missing_and_conflicting_reserves(spark):
+    day = dt.date(2025, 5, 1)
+    balance = "day date, user_address string, underlyingAsset string, decimals int, scaledATokenBalance string, scaledVariableDebt string"
+    held = [(day, "0xa", "0x1", 6, "5", "0"), (day, "0xa", "0x2", 6, "5", "0"), (day, "0xa", "0x2", 6, "5", "0")]
+    reserve = (
+        "day date, underlyingAsset string, liquidityIndex string, variableBorrowIndex string, liquidityRate string, "
+        "variableBorrowRate string, underlyingTokenPriceUSD double, reserveLiquidationThreshold int"
+    )
+    listed = [(day, "0x1", "1", "1", "1", "1", price, 8000) for price in (1.0, 2.0)]
+    emode = spark.createDataFrame([], "day date, active_user_address string, snapshot_block long, emode int")
+    found = violations.input_violations(spark.createDataFrame(held, balance), spark.createDataFrame(listed, reserve), emode)
+    assert {tuple(r) for r in found.collect()} == {
+        ("missing_reserve", "user_balances", day, "0xa/0x2", 2),
+        ("repeated_balance", "user_balances", day, "0xa/0x2", 2),
+        ("conflicting_reserve", "reserve_snapshots", day, "0x1", 2),
+    }
+
+
 def test_stored_values_follow_corrected_balances(spark, sf001):
     t = Tables.at(spark, sf001)
     day = dt.date(2025, 5, 1)

@@ -81,3 +81,18 @@ def test_block_days_do_not_depend_on_the_session_time_zone(spark, sf001, duck001
         assert_matches_sql(got, duck001, streaming_sql.STREAMING_EVENT_COUNTS_BY_BLOCK_DAY_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_block_days_are_published_once_final(spark):
+    """Days more than three before the latest one are published; the others, and
+    events without a time, when the run ends."""
+    folder = work_folder(spark, "test_block_days")
+    schema = "action string, blockTimestamp timestamp_ntz"
+    days = lambda *numbers: [("supply", dt.datetime(2025, 5, n, 12)) for n in numbers]
+    deliveries = [days(1, 2, 5) + [("supply", None)], days(2, 6), days(10)]
+    seen = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+        got = stream_block_day_counts(table_stream(spark, f"{folder}/feed", "*.parquet"), f"{folder}/work")
+        seen.append({(None if r[0] is None else r[0].day): r[2] for r in got.collect()})
+    assert seen == [{1: 1, 2: 1, 5: 1, None: 1}, {1: 1, 2: 2, 5: 1, 6: 1, None: 1}, {1: 1, 2: 2, 5: 1, 6: 1, 10: 1, None: 1}]
