@@ -138,17 +138,15 @@ def merge_emode_state(spark: SparkSession, emode: DataFrame, root: str, through:
     """Fold the e-mode files after the last merged day, up to ``through``, into
     the stored state. Returns the last merged day.
 
-    Each merge writes a new version ``root/merged_through=<day>`` holding one
-    row per account; the latest version is the state. Taking the maximum is
+    Each merge writes a new version ``root/versions/merged_through=<day>`` holding
+    one row per account, and then names it in ``root/finished``; the latest
+    version named there is the state, so a version that a stopped run left half
+    written is never read, and is written anew. Taking the maximum is
     associative, so merging several days at once equals merging them one by
     one, and rerunning a merged day changes nothing.
     """
-    versions = read_if_exists(spark, root)
-    last = None
-    state = None
-    if versions is not None:
-        last = versions.select(F.max("merged_through")).first()[0]
-        state = versions.where(F.col("merged_through") == F.lit(last)).drop("merged_through")
+    last = _last_finished(spark, root)
+    state = None if last is None else read_emode_state(spark, root)
     if last is not None and last >= through:
         return last
     lower = None if last is None else last + dt.timedelta(days=1)
@@ -158,14 +156,25 @@ def merge_emode_state(spark: SparkSession, emode: DataFrame, root: str, through:
         return last
     combined = new_rows if state is None else new_rows.unionByName(state.select(*new_rows.columns))
     merged = latest_per_key(combined, "user_address", ORDER, []).select("user_address", "snapshot_block", "day", "emode")
-    merged.withColumn("merged_through", F.lit(through)).write.mode("overwrite").parquet(f"{root}/merged_through={through.isoformat()}")
+    merged.write.mode("overwrite").parquet(_version_path(root, through))
+    spark.createDataFrame([(through,)], "merged_through date").coalesce(1).write.mode("append").parquet(f"{root}/finished")
     return through
 
 
+def _version_path(root: str, through: dt.date) -> str:
+    return f"{root}/versions/merged_through={through.isoformat()}"
+
+
+def _last_finished(spark: SparkSession, root: str) -> dt.date | None:
+    finished = read_if_exists(spark, f"{root}/finished")
+    return None if finished is None else finished.select(F.max("merged_through")).first()[0]
+
+
 def read_emode_state(spark: SparkSession, root: str) -> DataFrame:
-    versions = spark.read.parquet(root)
-    last = versions.select(F.max("merged_through").alias("_last"))
-    return versions.join(last, versions["merged_through"] == last["_last"]).select("user_address", "snapshot_block", "day", "emode")
+    last = _last_finished(spark, root)
+    if last is None:
+        raise ValueError(f"no finished e-mode state in {root}")
+    return spark.read.parquet(_version_path(root, last)).select("user_address", "snapshot_block", "day", "emode")
 
 
 # ------------------------------------------------------------ event counts

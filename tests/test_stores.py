@@ -70,6 +70,18 @@ def test_violations_on_odd_tables(spark, data_dir):
     assert "missing_reserve" not in checks
 
 
+def test_half_written_emode_state_is_not_read(spark):
+    days = [dt.date(2025, 5, 1), dt.date(2025, 5, 2)]
+    observed = spark.createDataFrame([(d, "0xa", k, k) for k, d in enumerate(days)], "day date, user_address string, snapshot_block long, emode int")
+    root = f"{work_folder(spark, 'test_half_written')}/state"
+    store.merge_emode_state(spark, observed, root, days[0])
+    # What a run stopped during its last write leaves: a version without all its rows.
+    observed.where("false").write.parquet(f"{root}/versions/merged_through={days[1]}")
+    assert [r["emode"] for r in store.read_emode_state(spark, root).collect()] == [0]
+    store.merge_emode_state(spark, observed, root, days[1])
+    assert [r["emode"] for r in store.read_emode_state(spark, root).collect()] == [1]
+
+
 def test_violations_of_missing_and_conflicting_reserves(spark):
     day = dt.date(2025, 5, 1)
     balance = "day date, user_address string, underlyingAsset string, decimals int, scaledATokenBalance string, scaledVariableDebt string"
