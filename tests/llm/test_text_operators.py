@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from lendscope.llm import language_id, license_scan, pseudo_likelihood, quality_classifier, quality_rules
 from lendscope.llm.packing import cut_documents, fill_sequences
 from lendscope.llm.tokens import BatchEncoder, default_vocabulary
+from lendscope.llm.words import word_hashes
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "naïve  café x 　y", "x " * 20_000, "日本語 の 文", "don't <|endoftext|> stop \n ", "\x85 \x1c z"]
 SCHEMA = "doc_id long, text string, lang string, source string, start string, share string"
@@ -115,6 +116,19 @@ def test_expected_words_are_likelier(spark):
     assert rows[2]["log_likelihood"] == 0 and rows[2]["per_word"] is None
 
 
+def test_unknown_words_are_unlikelier_than_known_ones_of_their_class(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "COMMON", 80)
+    words = [f"w{i}" for i in range(300)]
+    learned = pseudo_likelihood.train(documents(spark, [prose(words, 300, n) for n in range(60)]))
+    assert learned.counts.count() == len(set(words))
+    made_up = [f"junk{i}" for i in range(200)]
+    texts = [f"w1 w2 {x} w3 w4" for x in words + made_up]
+    scores = [r["log_likelihood"] for r in pseudo_likelihood.pseudo_likelihoods(documents(spark, texts), learned).orderBy("doc_id").collect()]
+    classes = learned.frequent.classes(word_hashes(" ".join(words + made_up)))
+    for i in range(300, 500):
+        assert all(scores[i] < scores[k] - 1 for k in range(300) if classes[k] == classes[i])
+
+
 def test_licence_notices_with_changes_are_found(spark):
     mit = dict((len(t), t) for n, t in license_scan.TEMPLATES if n == "MIT")
     whole = mit[max(mit)]
