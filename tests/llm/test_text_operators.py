@@ -129,6 +129,14 @@ def test_unknown_words_are_unlikelier_than_known_ones_of_their_class(spark, monk
         assert all(scores[i] < scores[k] - 1 for k in range(300) if classes[k] == classes[i])
 
 
+def test_training_reads_every_word(spark):
+    # Only words after the first of each short text tell the two orders apart.
+    texts = ["start one two three four five six", "start one two six five four three"]
+    learned = pseudo_likelihood.train(documents(spark, texts[:1] * 400), rounds=4)
+    rows = {r["doc_id"]: r["per_word"] for r in pseudo_likelihood.pseudo_likelihoods(documents(spark, texts), learned).collect()}
+    assert rows[0] > rows[1] + 0.5
+
+
 def test_licence_notices_with_changes_are_found(spark):
     mit = dict((len(t), t) for n, t in license_scan.TEMPLATES if n == "MIT")
     whole = mit[max(mit)]
