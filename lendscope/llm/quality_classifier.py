@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.sampling import hashed_sample
 from lendscope.llm.words import window_hashes, word_hashes
+from lendscope.session import reusable
 
-#: Documents that the model is fitted on, at most.
+#: Trusted documents that the model is fitted on, at most, and as many of all documents.
 SAMPLE = 20_000
 THRESHOLD = 0.3
 #: Used when the labels name no bad text.
@@ -103,25 +104,31 @@ def fit_non_negative(
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network | None:
     """The classifier fitted on ``docs (doc_id, text)`` and ``labels (doc_id,
-    quality)``; about ``sample`` documents are read. None without positives.
+    quality)``. None without positives.
 
-    The prior is the share of good text among the sampled labels.
+    About ``sample`` of the positives are read, however rare they are, and about
+    as many of all documents. The prior is the share of good text among all labels.
     """
 
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             yield pd.DataFrame({"doc_id": part["doc_id"], "x": [features(t).tobytes() for t in part["text"]]})
 
-    chosen = hashed_sample(docs.select("doc_id", "text"), "doc_id", sample)
+    def described(chosen: DataFrame) -> np.ndarray:
+        rows = chosen.mapInPandas(describe, "doc_id long, x binary").orderBy("doc_id", "x").toPandas()
+        return np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1).astype(np.float64)
+
+    texts = docs.select("doc_id", "text")
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = chosen.mapInPandas(describe, "doc_id long, x binary").join(marks, "doc_id", "left").orderBy("doc_id", "x").toPandas()
-    good = rows["quality"] == 1
-    if not good.any():
+    marked = reusable(docs.select("doc_id").join(marks, "doc_id"))
+    counts = dict(marked.groupBy("quality").count().collect())
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    if not good:
         return None
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1).astype(np.float64)
-    bad = (rows["quality"] == 0).sum()
-    prior = good.sum() / (good.sum() + bad) if bad else DEFAULT_PRIOR
-    return fit_non_negative(x[good.to_numpy()], x, float(prior))
+    trusted = hashed_sample(marked.where("quality = 1").select("doc_id"), "doc_id", sample).distinct()
+    # The sample is bounded, so the texts stay where they are.
+    positive = described(texts.join(F.broadcast(trusted), "doc_id", "left_semi"))
+    return fit_non_negative(positive, described(hashed_sample(texts, "doc_id", sample)), good / (good + bad) if bad else DEFAULT_PRIOR)
 
 
 def quality_scores(docs: DataFrame, model: Network | None) -> DataFrame:

@@ -94,6 +94,16 @@ def test_classifier_separates_held_out_text(spark):
     assert quality_classifier.fit_quality(docs, labels.limit(0)) is None
 
 
+def test_classifier_learns_from_rare_positives(spark, monkeypatch):
+    docs = documents(spark, [f"text number {i}" for i in range(2000)])
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(60)], "doc_id long, quality int")
+    fitted = []
+    monkeypatch.setattr(quality_classifier, "fit_non_negative", lambda *found: fitted.append(found))
+    quality_classifier.fit_quality(docs, labels, sample=50)
+    positive, mixture, prior = fitted[0]
+    assert len(positive) == 30 and 20 < len(mixture) < 100 and prior == 0.5
+
+
 def test_language_of_held_out_text(spark):
     words = {"en": "the and river with thing when they would".split(), "de": "der und nicht über straße wenn schön ich".split()}
     texts = [(i, prose(words[lang], 30, i), lang) for i, lang in enumerate(["en", "de"] * 20)]
