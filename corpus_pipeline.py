@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of the tokens, with the sources as even as they can be without repeats."""
-    return mixed_documents(docs, budget_share=0.9, max_epochs=1.0).select(docs.columns)
+    """Every document once, and those of small sources up to four times."""
+    return mixed_documents(docs, keep_all=True).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

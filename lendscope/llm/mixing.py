@@ -117,7 +117,12 @@ def _place(hashed: str) -> Column:
 
 
 def mixed_documents(
-    docs: DataFrame, budget_share: float = 1.0, max_epochs: float = 4.0, target_entropy: float | None = None, seed: int = 1
+    docs: DataFrame,
+    budget_share: float = 1.0,
+    max_epochs: float = 4.0,
+    target_entropy: float | None = None,
+    seed: int = 1,
+    keep_all: bool = False,
 ) -> DataFrame:
     """The rows of ``docs`` as often as the mixture reads them, with ``mix_epoch``
     (from 0), ``mix_block`` and ``mix_order``.
@@ -125,13 +130,16 @@ def mixed_documents(
     Every ``mix_block`` holds the sources in their weights; ``mix_order`` permutes
     the rows within it. Training reads the rows by both. A null source is a source
     of its own. A source's last epoch ends before the document that would exceed
-    its budget. Rows that repeat a ``doc_id`` stay together. No columns of ``docs``
+    its budget. With ``keep_all`` every source is read once at least, also beyond its
+    budget, so that only repeats are cut. Rows that repeat a ``doc_id`` stay together. No columns of ``docs``
     may have these names.
     """
     named = F.coalesce(F.concat(F.lit("s:"), F.col("source")), F.lit("none"))
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11)
     rows = reusable(docs.select(named.alias("source"), word_tokens().alias("tokens"), hashed.alias("hash")))
     weights = reusable(source_weights(rows, budget_share, max_epochs, target_entropy))
+    if keep_all:
+        weights = weights.withColumn("budget", F.greatest("budget", F.col("tokens").cast("double")))
     plan = reusable(_reading_plan(rows, weights))
     n_blocks = F.lit(max(1.0, (weights.agg(F.sum("budget")).first()[0] or 0) / BLOCK_TOKENS))
     plan = bounded_broadcast(plan.select(F.struct("epochs", "reads", "cutoff", "source").alias("_mix")))

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import mix_sources
 from lendscope.llm import near_duplicates as near_duplicates_module
 from lendscope.llm.components import component_labels
 from lendscope.llm.conversations import quotation_threads
@@ -106,6 +107,14 @@ def test_mixture_meets_budgets_and_repeats(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_the_pipeline_mixes_without_losing_documents(spark):
+    sources = ["big"] * 300 + ["mid"] * 40 + ["long"] + [f"site{i}" for i in range(20)]
+    rows = [(i, "word " * (900 if source == "long" else 1 + i % 7), source) for i, source in enumerate(sources)]
+    got = [r["doc_id"] for r in mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()]
+    assert set(got) == set(range(len(rows)))
+    assert got.count(0) == 1 and 2 <= got.count(len(rows) - 1) <= 4
+
+
 def test_weights_meet_a_target_entropy(spark):
     tokens = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "source string, tokens long")
     weights = np.array([r["weight"] for r in source_weights(tokens, target_entropy=1.2).collect()])
