@@ -12,6 +12,10 @@ A cluster's full shingle sets then settle which of its documents are linked. Bot
 steps compare a document only with those not yet reached from it, which finds the
 same groups as comparing all pairs. Groups too large for one task are split into
 blocks that meet pair by pair.
+
+Signatures say little about short texts, whose few shingles fill all positions.
+Short texts are therefore also grouped by the shingles themselves: of two linked
+sets in one order, the first few of each have one in common.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ PROBES = 64
 #: A pair is looked at only if its signatures agree on this share of positions,
 #: as those at the threshold do but for a deviation of five times the usual.
 LEAST_AGREEMENT = 0.6
+#: Sets of up to so many shingles are also grouped by their shingles.
+SHORT = 32
 #: What one task compares: members of buckets, and shingles of clusters.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 20_000, 1_000_000
 
@@ -78,8 +84,9 @@ def signature_keys(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands, digits`` per row; equal sets have equal
-    digests, an empty set has none and no bands."""
+    """``doc_id, n_shingles, digest, bands, digits, short`` per row; equal sets have
+    equal digests, an empty set has none and no bands. ``short`` is the whole set of
+    a short text and empty for others."""
 
     def sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -88,12 +95,12 @@ def sketches(docs: DataFrame) -> DataFrame:
                 found = shingles(text)
                 if len(found):
                     digest = np.array([mixed(found + np.uint64(k)).sum() for k in (1, 2)], np.uint64).tobytes()
-                    rows.append((len(found), digest, *(k.view(np.int64) for k in signature_keys(found))))
+                    rows.append((len(found), digest, *(k.view(np.int64) for k in (*signature_keys(found), found[: len(found) if len(found) <= SHORT else 0]))))
                 else:
-                    rows.append((0, None, [], []))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "digits"]).assign(doc_id=part["doc_id"].to_numpy())
+                    rows.append((0, None, [], [], []))
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "digits", "short"]).assign(doc_id=part["doc_id"].to_numpy())
 
-    fields = "n_shingles long, digest binary, bands array<long>, digits array<long>, doc_id long"
+    fields = "n_shingles long, digest binary, bands array<long>, digits array<long>, short array<long>, doc_id long"
     return docs.select("doc_id", "text").mapInPandas(sketch, fields)
 
 
@@ -193,7 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = reusable(
         sketch.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.first("bands").alias("bands"), F.first("digits").alias("digits"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *(F.first(x).alias(x) for x in ("bands", "digits", "short")))
     )
     firsts = nodes.where("n > 1").select("digest", F.col("doc_id").alias("a"))
     copy_links = sketch.select("digest", F.col("doc_id").alias("b")).join(firsts, "digest").select("a", "b")
@@ -207,7 +214,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = shingle_sets(docs.join(clusters, "doc_id", "left_semi")).where(F.size("shingles") > 0)
     sets = reusable(sets.join(clusters, "doc_id"))
     links = _stars(sets, "shingles", F.size("shingles"), BLOCK_SHINGLES, lambda found: linked_roots(found, percent))
-    labels = component_labels(copy_links.unionByName(links))
+    # Linked sets share ``percent`` of either at least, hence one of the first shingles beyond the rest.
+    size = F.size("short")
+    first = F.slice("short", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    short = nodes.where(size > 0).select("doc_id", F.col("short").alias("shingles"), F.explode(first).alias("group"))
+    short_links = _stars(short, "shingles", F.size("shingles"), BLOCK_SHINGLES, lambda found: linked_roots(found, percent))
+    labels = component_labels(copy_links.unionByName(links).unionByName(short_links))
     component = F.coalesce("component", "doc_id")
     return sketch.join(labels, sketch["doc_id"] == labels["node"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")

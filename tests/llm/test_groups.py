@@ -67,6 +67,12 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, members, shingles):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_short_texts_with_a_word_more_are_linked(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(200) for n in (7, 8)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_rows_that_repeat_an_id_share_its_component(spark):
     texts = ["a b c d e f g", "h i j k l m n", "o p q r s t u"]
     rows = [(1, texts[0]), (2, texts[1]), (3, texts[0]), (3, texts[1]), (3, None), (4, texts[2]), (4, texts[2])]
