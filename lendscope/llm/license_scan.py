@@ -20,6 +20,9 @@ from lendscope.llm.words import window_hashes, word_hashes
 RUN_WORDS, WINDOW = 3, 2
 BAND = 8
 MIN_COVERAGE = 0.6
+#: Beyond ``LONG`` words, a template is aligned only where it shares more than one
+#: fingerprint for every ``RUNS_APART`` words.
+LONG, RUNS_APART = 100, 20
 FIELDS = "doc_id long, license string, coverage double, matched_words long, first_word long, last_word long"
 #: Lower case, and blanks for all ASCII characters but letters and digits.
 _PLAIN = {c: chr(c).lower() if chr(c).isalnum() else " " for c in range(128)}
@@ -67,7 +70,8 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        self.words = [plain_words(text).tolist() for _, text in templates]
+        self.arrays = [plain_words(text) for _, text in templates]
+        self.words = [words.tolist() for words in self.arrays]
         entries = [
             (int(f), template, int(place))
             for template, words in enumerate(self.words)
@@ -81,30 +85,43 @@ class TemplateIndex:
     def matches(self, text: str | None, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, float, int, int, int]]:
         """``license, coverage, matched_words, first_word, last_word`` of every notice.
 
-        Where notices of one licence overlap, the one with most matched words stays.
+        Of notices that overlap, the best aligned one stays: that with most matched
+        words, less those missing from the template and those added to it.
         """
         words = plain_words(text or "")
         prints, places = winnowed(words)
         near = np.searchsorted(self.known, prints).clip(max=len(self.known) - 1)
         hits = np.flatnonzero(self.known[near] == prints) if len(self.known) else []
-        found, tried = [], set()
+        shifts: dict[tuple[int, int], list[int]] = {}
         for k in hits:
             for template, place in self.postings[int(prints[k])]:
                 shift = int(places[k]) - place
-                if (template, shift // BAND) in tried:
-                    continue
-                tried.add((template, shift // BAND))
-                own = self.words[template]
-                low = max(0, shift - BAND)
-                matched, first, last = aligned(own, words[low : shift + len(own) + BAND + 1].tolist(), shift - low)
-                if matched >= min_coverage * len(own):
-                    found.append((self.names[template], matched / len(own), matched, first + low, last + low))
+                shifts.setdefault((template, shift // BAND), []).append(shift)
+        found = []
+        for (template, step), near_shifts in shifts.items():
+            own, shift = self.words[template], near_shifts[0]
+            # Long texts share some runs by chance, and with themselves at other places.
+            if sum(len(shifts.get((template, step + k), ())) for k in (-1, 0, 1)) <= max(0, len(own) - LONG) // RUNS_APART:
+                continue
+            low = max(0, shift - BAND)
+            part = words[low : shift + len(own) + BAND + 1]
+            if np.isin(self.arrays[template], part).sum() < min_coverage * len(own):
+                continue
+            matched, first, last = aligned(own, part.tolist(), shift - low)
+            if matched >= min_coverage * len(own):
+                found.append((3 * matched - len(own) - (last - first + 1), (self.names[template], matched / len(own), matched, first + low, last + low)))
         kept: list[tuple[str, float, int, int, int]] = []
-        for one in sorted(found, key=lambda m: (-m[2], m[0], m[3])):
-            if all(one[0] != other[0] or one[4] < other[3] or one[3] > other[4] for other in kept):
+        for _, one in sorted(found, key=lambda m: (-m[0], m[1][0], m[1][3])):
+            if not any(self._same_place(one, other) for other in kept):
                 kept.append(one)
         return sorted(kept, key=lambda m: (m[3], m[0]))
 
+    @staticmethod
+    def _same_place(one: tuple, other: tuple) -> bool:
+        """Whether the notices overlap; those of two licences may share less than half of ``one``."""
+        shared = min(one[4], other[4]) - max(one[3], other[3]) + 1
+        return shared > 0 and (one[0] == other[0] or 2 * shared >= one[4] - one[3] + 1)
+
 
 def license_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """A row per notice in each whole text; places count the words of letters and

@@ -157,6 +157,22 @@ def test_licence_notices_with_changes_are_found(spark):
     assert 0.9 < rows[0]["coverage"] < 1 and rows[0]["first_word"] == 3
 
 
+def test_each_licence_is_told_from_its_relatives():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    notices = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+        " the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "GPL-2.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the ISC License.": "ISC",
+    }
+    for text, name in notices.items():
+        assert [m[0] for m in index.matches(f"Some words before. {text} And some after it.")] == [name]
+    for name, text in license_scan.TEMPLATES:
+        assert [m[0] for m in index.matches(f"Some words before. {text} And some after it.")] == [name], text[:80]
+
+
 @pytest.mark.parametrize("tokens", [1, 700, 1023])
 def test_cut_plan_covers_the_rest(tokens):
     from lendscope.llm.packing import cut_plan
