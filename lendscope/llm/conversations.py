@@ -1,9 +1,11 @@
 """Conversations from messages that quote one another.
 
 Lines that open with ``>`` quote an earlier message, and more marks a message
-quoted within it. The outermost quoted lines are hashed and joined to the first
-message that wrote them; the message that explains most of them, rare lines first,
-is the one replied to. Replies then form conversations, without the quotes.
+quoted within it. The outermost quoted lines, and runs of words in them whatever the line
+breaks, are hashed and joined to the first message that wrote them; the message that
+explains most of them, rare ones first, is the one replied to. Where several messages
+wrote the same, what they quoted tells them apart: it is the next level of the quote.
+Replies then form conversations, without the quotes.
 """
 
 from __future__ import annotations
@@ -11,13 +13,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from lendscope.llm.words import mixed, window_hashes, word_hashes
 from lendscope.session import reusable
 
+#: Words in a run that is looked up by itself.
+RUN_WORDS = 8
 _MARKS = re.compile(r"^((?:\s?>)+)")
 
 
@@ -40,6 +46,26 @@ def line_key(line: str) -> int | None:
     return xxh3_64_intdigest(plain) - 2**63 if any(c.isalnum() for c in plain) else None
 
 
+def run_keys(lines: list[str]) -> np.ndarray:
+    """Hashes of all runs of words over the lines; fewer words are one run."""
+    words = word_hashes("\n".join(lines).casefold())
+    return window_hashes(words, min(RUN_WORDS, max(len(words), 1)))
+
+
+def passage_keys(lines: list[str], below: dict[int, list[str]]) -> list[int]:
+    """Hashes of the lines and their runs of words, by themselves and with the
+    lines quoted so many levels ``below`` them."""
+    found = np.array(sorted({line_key(x) for x in lines} - {None}), np.int64).view(np.uint64)
+    if not len(found):
+        return []
+    keys = [found := np.union1d(found, run_keys(lines))]
+    for level, quoted in below.items():
+        runs = run_keys(quoted)
+        if len(runs):
+            keys.append(mixed(found ^ mixed(runs.min() + np.uint64(level))))
+    return np.unique(np.concatenate(keys)).view(np.int64).tolist()
+
+
 def quotation_threads(messages: DataFrame) -> DataFrame:
     """``message_id, conversation_id, reply_to, depth, text`` per message.
 
@@ -47,7 +73,7 @@ def quotation_threads(messages: DataFrame) -> DataFrame:
     earlier message can be replied to. Sorted by ``depth`` and then ``sent``, a
     conversation is in reply order; ``conversation_id`` is its first message. A
     message without a known quote opens a conversation. Of messages that wrote
-    the same line, the first counts. Null texts are empty; rows without
+    the same and quoted the same, the first counts. Null texts are empty; rows without
     ``message_id`` are left out, and repeats of one count once.
     """
 
@@ -56,9 +82,13 @@ def quotation_threads(messages: DataFrame) -> DataFrame:
             rows = []
             for text in part["text"]:
                 own, quoted = split_quotes(text)
-                outer = min((level for level, _ in quoted), default=0)
-                keys = ({line_key(x) for x in own.split("\n")}, {line_key(x) for level, x in quoted if level == outer})
-                rows.append((own, *(sorted(k - {None}) for k in keys)))
+                levels: dict[int, list[str]] = {}
+                for level, line in quoted:
+                    levels.setdefault(level, []).append(line)
+                outer = min(levels, default=0)
+                written = passage_keys(own.split("\n"), {level - outer + 1: lines for level, lines in levels.items()})
+                replied = passage_keys(levels.pop(outer, []), {level - outer: lines for level, lines in levels.items()})
+                rows.append((own, written, replied))
             out = pd.DataFrame(rows, columns=["own", "written", "quoted"])
             yield out.assign(message_id=part["message_id"].to_numpy(), sent=part["sent"].to_numpy())
 

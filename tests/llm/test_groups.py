@@ -142,3 +142,17 @@ def test_quotes_become_replies(spark):
         1: (1, None, 0), 2: (1, 1, 1), 3: (1, 2, 2), 4: (4, None, 0), 5: (5, None, 0), 6: (6, None, 0),
     }
     assert got[3]["text"] == "Then at noon."
+
+
+def test_quotes_are_found_when_wrapped_anew_or_written_twice(spark):
+    rows = [
+        (1, 1, "The old mill by the river will be opened again\nto all visitors in the first week of May."),
+        (2, 2, "> The old mill by the river will be\n> opened again to all visitors in the first\n> week of May.\nGood news."),
+        (3, 3, "Is the library open today?"),
+        (4, 4, "Is the harbour open today?"),
+        (5, 5, "> Is the library open today?\nYes, until six."),
+        (6, 6, "> Is the harbour open today?\nYes, until six."),
+        (7, 7, ">> Is the harbour open today?\n> Yes, until six.\nThank you."),
+    ]
+    got = quotation_threads(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r["message_id"]: r["reply_to"] for r in got} == {1: None, 2: 1, 3: None, 4: None, 5: 3, 6: 4, 7: 6}
