@@ -17,11 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.sampling import hashed_sample
-
 DIMENSIONS = 512
-#: Texts that the language vectors are summed from, at most.
-SAMPLE = 20_000
 UNKNOWN = "und"
 #: Letters beyond the alphabets below U+0600 share these many vectors.
 CODES, SHARED = 0x600, 0xA00
@@ -63,8 +59,8 @@ class Languages:
         return self.names[k], float(min(max(cosines[k], 0.0), 1.0))
 
 
-def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> Languages:
-    """The vectors of all values of ``lang`` in ``docs (text, lang, doc_id)``.
+def fit_languages(docs: DataFrame) -> Languages:
+    """The vectors of all values of ``lang`` in ``docs (text, lang)``, from all texts.
 
     Texts count alike whatever their length. Each task sends one sum per language.
     """
@@ -79,8 +75,8 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> Languages:
         for lang, total in sums.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "value": np.asarray(total, np.float64)})
 
-    known = hashed_sample(docs.where("lang is not null and text is not null").select("doc_id", "text", "lang"), "doc_id", sample)
-    sums = known.select("text", "lang").mapInPandas(bundle, "lang string, place int, value double")
+    known = docs.where("lang is not null and text is not null").select("text", "lang")
+    sums = known.mapInPandas(bundle, "lang string, place int, value double")
     table = sums.groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas()
     if table.empty:
         return Languages([], np.zeros((0, DIMENSIONS)))

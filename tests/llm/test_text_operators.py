@@ -115,6 +115,11 @@ def test_language_of_held_out_text(spark):
     assert {r["lang_pred"] for r in rows if r["doc_id"] < 4} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = spark.range(40_000).selectExpr("id as doc_id", "if(id % 10000 = 7, 'schön über', 'the river') as text", "if(id % 10000 = 7, concat('x', id), 'en') as lang")
+    assert language_id.fit_languages(rows).names == ["en", "x10007", "x20007", "x30007", "x7"]
+
+
 def test_expected_words_are_likelier(spark):
     pattern = "one two three four five six seven eight".split()
     usual = [" ".join(pattern[(n + k) % 8] for k in range(400)) for n in range(60)]
