@@ -31,7 +31,7 @@ from lendscope.session import work_folder
 WINDOW = 35
 SYMBOLS = [f"symbol{i}" for i in range(5)]
 #: Suffixes whose tree one task builds.
-SUFFIXES_PER_TREE = 300_000
+SUFFIXES_PER_TREE = 100_000
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
@@ -98,21 +98,24 @@ def suffixes(texts: DataFrame, window: int) -> DataFrame:
     return held.mapInPandas(read, f"text_key binary, start int, {fields}")
 
 
-def with_prefixes(found: DataFrame, room: int) -> DataFrame:
-    """``found`` with ``prefix``, a hash of the fewest first symbols that at most
-    ``room`` suffixes share, and ``crowded``: more than that share all symbols."""
-    found = found.withColumn("prefix", F.xxhash64(SYMBOLS[0])).withColumn("crowded", F.lit(False))
+def with_trees(found: DataFrame, trees: int, room: int) -> DataFrame:
+    """``found`` with ``tree``, which suffixes of the same first symbols share: as few
+    symbols as leave at most ``room`` suffixes together, or null where all are not enough.
+
+    Prefixes are told apart by hash into somewhat more parts than there are trees, so
+    counting them takes one small row per part and task.
+    """
+    parts = 16 * trees
+    found = found.withColumn("part", F.pmod(F.xxhash64(SYMBOLS[0]), F.lit(parts)))
     for depth in range(1, len(SYMBOLS) + 1):
-        heavy = found.groupBy("prefix").count().where(F.col("count") > room).select("prefix", F.lit(True).alias("_heavy"))
+        heavy = found.groupBy("part").count().where(F.col("count") > room).select("part", F.lit(True).alias("_heavy"))
         if heavy.isEmpty():
             break
-        found = found.join(bounded_broadcast(heavy), "prefix", "left")
-        if depth < len(SYMBOLS):
-            longer = F.when(F.col("_heavy"), F.xxhash64(*SYMBOLS[: depth + 1])).otherwise(F.col("prefix"))
-            found = found.withColumn("prefix", longer).drop("_heavy")
-        else:
-            found = found.withColumn("crowded", F.coalesce("_heavy", F.lit(False))).drop("_heavy")
-    return found
+        longer = F.pmod(F.xxhash64(*SYMBOLS[: depth + 1]), F.lit(parts)) + depth * parts if depth < len(SYMBOLS) else F.lit(None)
+        found = found.join(bounded_broadcast(heavy), "part", "left")
+        found = found.withColumn("part", F.when(F.col("_heavy"), longer).otherwise(F.col("part"))).drop("_heavy")
+    tree = F.when(F.col("part").isNotNull(), F.pmod(F.xxhash64("part"), F.lit(trees)))
+    return found.withColumn("tree", tree).drop("part")
 
 
 def deep_leaves(symbols: np.ndarray) -> np.ndarray:
@@ -136,17 +139,16 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW, room: int = SUFFIXE
     path = f"{work_folder(texts.sparkSession, 'repeated_passages')}/suffixes"
     suffixes(texts, window).write.parquet(path)
     found = texts.sparkSession.read.parquet(path)
-    trees = max(1, -(-found.count() // room))
-    found = with_prefixes(found, room)
+    found = with_trees(found, max(1, -(-found.count() // room)), room)
 
     def climb(part: pd.DataFrame) -> pd.DataFrame:
         return part.loc[deep_leaves(part[SYMBOLS].to_numpy()), ["text_key", "start"]]
 
-    own_tree = F.pmod(F.col("prefix"), F.lit(trees)).alias("tree")
-    leaves = found.where(~F.col("crowded")).select("text_key", "start", "prefix", *SYMBOLS)
-    # Suffixes that are all alike need no tree.
-    alike = found.where("crowded").select("text_key", "start")
-    below = leaves.groupBy(own_tree).applyInPandas(climb, "text_key binary, start int").unionByName(alike)
+    below = found.where("tree is not null").groupBy("tree").applyInPandas(climb, "text_key binary, start int")
+    # Where even whole suffixes are too many for a task, most are alike: these are counted.
+    crowded = found.where("tree is null")
+    alike = crowded.groupBy(*SYMBOLS).count().where(F.col("count") > 1)
+    below = below.unionByName(crowded.join(alike, SYMBOLS, "left_semi").select("text_key", "start"))
     return below.groupBy("text_key").agg(F.collect_list("start").alias("starts"))
 
 

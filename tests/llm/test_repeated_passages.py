@@ -42,7 +42,7 @@ def corpus(seed):
 def test_equals_a_plain_search_whatever_the_size_of_trees(spark):
     texts = corpus(3)
     docs = spark.createDataFrame([(i, t, "s", "p") for i, t in enumerate(texts)], SCHEMA)
-    for window, room in ((35, 300_000), (35, 4), (5, 50)):
+    for window, room in ((35, 100_000), (35, 4), (5, 50)):
         found = rp.without_repeated_passages(docs, window=window, room=room).collect()
         assert len(found) == len(texts)
         assert {r[0]: tuple(r[1:]) for r in found} == plain_search(texts, window)
