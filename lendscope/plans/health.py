@@ -26,6 +26,7 @@ from lendscope.config import (
 )
 from lendscope.functions import band_label, health_factor
 from lendscope.operators.broadcast import bounded_broadcast
+from lendscope.operators.checks import fail_where
 from lendscope.operators.shares import share_of_group
 from lendscope.plans.emode import attach_emode, effective_thresholds, emode_intervals
 from lendscope.plans.deciles import user_deposit_deciles
@@ -56,7 +57,8 @@ def weighted_totals(
 
     An account without an e-mode record gets the flat ``emode_threshold`` on
     every asset, as any account whose mode is not 0; ``missing_emode`` assigns
-    such accounts a mode instead (0: use each reserve's threshold).
+    such accounts a mode instead (0: use each reserve's threshold). A row of a mode-0
+    account without a reserve threshold fails the job, whatever the account holds.
     """
     sums = account_day_sums(in_range(positions, start, stop), emode_threshold)
     with_mode = attach_emode(sums, emode_intervals(emode, history_start, stop))
@@ -65,12 +67,9 @@ def weighted_totals(
             "emode", F.when(~F.col("has_record"), F.lit(missing_emode)).otherwise(F.col("emode"))
         )
     mode0 = F.col("emode") == 0
-    weighted = (
-        F.when(mode0 & (F.col("null_threshold_rows") > 0), F.raise_error(F.lit("mode-0 account with a NULL reserve threshold")))
-        .when(mode0, F.col("reserve_weighted"))
-        .otherwise(F.col("flat_weighted"))
-    )
-    return with_mode.select(
+    weighted = F.when(mode0, F.col("reserve_weighted")).otherwise(F.col("flat_weighted"))
+    checked = fail_where(with_mode, (mode0 & (F.col("null_threshold_rows") > 0), "mode-0 account with a NULL reserve threshold"))
+    return checked.select(
         "day", "user_address", "deposit_usd", "debt_usd", weighted.alias("weighted_collateral_usd"), "emode", "has_record"
     )
 
@@ -228,7 +227,7 @@ def shocked_reserves(reserves: DataFrame, shocks: DataFrame, day: dt.date) -> Da
 
     ``shocks`` holds ``asset, factor`` (a handful of rows).
     """
-    res = in_range(clean_reserves(reserves), day, day).drop("liq_threshold")
+    res = clean_reserves(in_range(reserves, day, day)).drop("liq_threshold")
     factors = F.broadcast(shocks.select("asset", F.col("factor").cast("double").alias("_factor")))
     return res.join(factors, "asset", "left").withColumn(
         "price_usd", F.col("price_usd") * F.coalesce(F.col("_factor"), F.lit(1.0))

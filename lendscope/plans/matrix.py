@@ -34,7 +34,7 @@ ACCOUNT_DAY = ["day", "user_address"]
 def asset_pair_grid(reserves: DataFrame, symbols: DataFrame, start: dt.date | None, stop: dt.date | None) -> DataFrame:
     """``day, asset_from, asset_to, symbol_from, symbol_to, category`` for every
     ordered pair of assets with a reserve row that day, diagonal included."""
-    listed = in_range(clean_reserves(reserves), start, stop).select("day", "asset").distinct()
+    listed = clean_reserves(in_range(reserves, start, stop)).select("day", "asset").distinct()
     grid = listed.select("day", F.col("asset").alias("asset_from")).join(
         listed.select("day", F.col("asset").alias("asset_to")), "day"
     )

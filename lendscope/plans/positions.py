@@ -23,12 +23,17 @@ from lendscope.config import (
     SIZE_EDGES,
     SIZE_LABELS,
 )
-from lendscope.functions import band_label, checked_digits, nan_to_null, usd_value
+from lendscope.functions import band_label, checked_digits, digits_ok, nan_to_null, usd_value
 from lendscope.operators.broadcast import bounded_broadcast
+from lendscope.operators.checks import fail_where
 from lendscope.sources.csv_sink import written_report
 from lendscope.sources.tables import Tables
 
 
+#: The amounts of a balance row, and their names in the feed.
+AMOUNTS = (("scaled_deposit", "scaledATokenBalance"), ("scaled_debt", "scaledVariableDebt"))
+
+
 def in_range(df: DataFrame, start: dt.date | None, stop: dt.date | None, col: str = "day") -> DataFrame:
     """Rows with ``col`` in ``[start, stop]``; an open end when None. Pushed to the scan."""
     if start is not None:
@@ -41,22 +46,21 @@ def in_range(df: DataFrame, start: dt.date | None, stop: dt.date | None, col: st
 def clean_reserves(reserves: DataFrame) -> DataFrame:
     """One row per day and asset.
 
-    Exact copies count once; two different rows for one day and asset fail the
-    job. A NaN price becomes NULL. Adds ``liq_threshold`` (basis points / 10^4).
+    Exact copies count once; two rows for one day and asset that differ in any
+    field, the rates included, fail the job. A NaN price becomes NULL. Adds ``liq_threshold`` (basis points / 10^4).
     One aggregate does both: the smallest and the largest row of a key differ
     exactly when the key has two different rows.
     """
     cols = ["liquidity_index", "borrow_index", "price_usd", "liq_threshold_bps"]
+    compared = [*cols, *[c for c in ("liquidity_rate", "borrow_rate") if c in reserves.columns]]
     rows = reserves.select(
-        "day", "asset", F.struct(*[nan_to_null(F.col(c)).alias(c) if c == "price_usd" else F.col(c) for c in cols]).alias("_r")
+        "day", "asset", F.struct(*[nan_to_null(F.col(c)).alias(c) if c == "price_usd" else F.col(c) for c in compared]).alias("_r")
     )
     per_key = rows.groupBy("day", "asset").agg(F.min("_r").alias("_lo"), F.max("_r").alias("_hi"))
-    checked = F.when(
-        ~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(F.lit("conflicting reserve rows for one day and asset"))
-    ).otherwise(F.col("_hi"))
-    return per_key.select("day", "asset", checked.alias("_r")).select(
-        "day", "asset", *[F.col(f"_r.{c}").alias(c) for c in cols]
-    ).withColumn("liq_threshold", F.col("liq_threshold_bps") * F.lit(BPS))
+    same = fail_where(per_key, (~F.col("_lo").eqNullSafe(F.col("_hi")), "conflicting reserve rows for one day and asset"))
+    return same.select("day", "asset", *[F.col(f"_hi.{c}").alias(c) for c in cols]).withColumn(
+        "liq_threshold", F.col("liq_threshold_bps") * F.lit(BPS)
+    )
 
 
 def parsed_reserves(reserves: DataFrame, start: dt.date | None = None, stop: dt.date | None = None) -> DataFrame:
@@ -65,7 +69,7 @@ def parsed_reserves(reserves: DataFrame, start: dt.date | None = None, stop: dt.
     Parsing (and checking) the indices here, on one row per day and asset,
     spares the balance rows from doing it once per position.
     """
-    res = in_range(clean_reserves(reserves), start, stop)
+    res = clean_reserves(in_range(reserves, start, stop))
     return res.select(
         "day",
         "asset",
@@ -91,8 +95,8 @@ def position_values(
 
     Repeated balance rows stay repeated. A balance row without a reserve row
     fails the job (``on_missing_reserve="drop"`` leaves such rows out instead:
-    valuing them at zero would silently understate totals). An amount that is
-    NULL or not all digits fails the job; a NULL or NaN price gives NULL values.
+    valuing them at zero would silently understate totals). A deposit or debt that is
+    NULL or not all digits fails the job, also where only the other is used; a NULL or NaN price gives NULL values.
     ``carry`` names balance columns to keep on each row.
     """
     if on_missing_reserve not in ("fail", "drop"):
@@ -100,21 +104,23 @@ def position_values(
     bal = in_range(balances, start, stop)
     res = bounded_broadcast(parsed_reserves(reserves, start, stop))
     joined = bal.join(res, ["day", "asset"], "left" if on_missing_reserve == "fail" else "inner")
-    missing = F.col("_reserve").isNull()
-    fail_missing = F.raise_error(F.concat(F.lit("balance row without reserve row: "), F.col("asset")))
-    liq_index = F.when(missing, fail_missing).otherwise(F.col("_liq_index"))
-    borrow_index = F.when(missing, fail_missing).otherwise(F.col("_borrow_index"))
+    checked = fail_where(
+        joined,
+        (F.col("_reserve").isNull(), F.concat(F.lit("balance row without reserve row: "), F.col("asset"))),
+        *[(~digits_ok(F.col(c)), F.concat(F.lit(f"{name}: not a digit string: "), F.coalesce(c, F.lit("NULL")))) for c, name in AMOUNTS],
+    )
+    deposit, debt = (F.col(c).cast("double") for c, _ in AMOUNTS)
     cols = [
         F.col("day"),
         F.col("user_address"),
         F.col("asset"),
-        usd_value(checked_digits(F.col("scaled_deposit"), "scaledATokenBalance"), F.col("decimals"), liq_index, F.col("price_usd")).alias("deposit_usd"),
-        usd_value(checked_digits(F.col("scaled_debt"), "scaledVariableDebt"), F.col("decimals"), borrow_index, F.col("price_usd")).alias("debt_usd"),
+        usd_value(deposit, F.col("decimals"), F.col("_liq_index"), F.col("price_usd")).alias("deposit_usd"),
+        usd_value(debt, F.col("decimals"), F.col("_borrow_index"), F.col("price_usd")).alias("debt_usd"),
         F.col("liq_threshold"),
     ]
     if keep_decimals:
         cols.insert(3, F.col("decimals"))
-    return joined.select(*cols, *[F.col(c) for c in carry])
+    return checked.select(*cols, *[F.col(c) for c in carry])
 
 
 def symbol_table(symbols: DataFrame) -> DataFrame:

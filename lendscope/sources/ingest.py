@@ -199,8 +199,8 @@ def ingest_reserve_feed(
     days: Iterable[dt.date] | None = None,
     days_per_job: int = 31,
 ) -> DataFrame:
-    """Land reserves with one row per day and asset: exact repeats land once,
-    two different rows for one day and asset fail the job, NaN prices become
+    """Land reserves with one row per day and asset: exact repeats land once, two
+    rows for one day and asset that differ in any field fail the job, NaN prices become
     NULL, and rows whose index is not a digit string are set aside."""
     price = F.col("underlyingTokenPriceUSD")
     typed = feed.select("day", *[F.col(f.name).cast(f.dataType) for f in RESERVE_FEED_SCHEMA.fields]).withColumn(
@@ -218,6 +218,8 @@ def ingest_reserve_feed(
         F.col("underlyingTokenPriceUSD").alias("price_usd"),
         F.col("reserveLiquidationThreshold").alias("liq_threshold_bps"),
         F.col("day"),
+        "liquidityRate",
+        "variableBorrowRate",
     ]
 
     def one_per_key(good: DataFrame, _days) -> DataFrame:
@@ -228,7 +230,7 @@ def ingest_reserve_feed(
                 "_ok", F.when(versions > 1, F.raise_error(F.lit("conflicting reserve rows for one day and asset"))).otherwise(F.lit(True))
             )
             .where("_ok")
-            .drop("_ok")
+            .drop("_ok", "liquidityRate", "variableBorrowRate")
         )
 
     _land(spark, typed, reason, cols, landed_path, quarantine_path, days, days_per_job, prepare_good=one_per_key)
