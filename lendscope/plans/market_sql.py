@@ -72,3 +72,23 @@ DEPOSITOR_COHORT_RETENTION_SQL = with_ctes(
 FROM sizes s JOIN weeks w ON w.week >= s.cohort_week JOIN cohorts c ON c.cohort_week = s.cohort_week
 LEFT JOIN ranged r ON r.user_address = c.user_address AND r.week = w.week
 GROUP BY s.cohort_week, w.week, s.cohort_size"""
+
+UNUSUAL_MARKET_DAYS_SQL = """
+WITH held AS (
+    SELECT day, "underlyingAsset" AS asset, sum(CAST("scaledATokenBalance" AS DOUBLE)) AS deposits, sum(CAST("scaledVariableDebt" AS DOUBLE)) AS debt
+    FROM (SELECT DISTINCT * FROM user_balances) GROUP BY ALL),
+listed AS (SELECT DISTINCT day, "underlyingAsset" AS asset, "underlyingTokenPriceUSD" AS price FROM reserve_snapshots),
+series AS (
+    SELECT day, asset, unnest(['price', 'deposits', 'debt']) AS measure, unnest([price, coalesce(deposits, 0), coalesce(debt, 0)]) AS value
+    FROM listed LEFT JOIN held USING (day, asset)),
+changes AS (
+    SELECT s.day, s.asset, s.measure, p.value AS previous, s.value, s.value / p.value - 1 AS change
+    FROM series s JOIN series p ON p.day = s.day - 1 AND p.asset = s.asset AND p.measure = s.measure
+    WHERE s.value IS NOT NULL AND p.value <> 0),
+usual AS (
+    SELECT c.day, c.asset, c.measure, median(h.change) AS m, list(h.change) AS past
+    FROM changes c JOIN changes h ON h.asset = c.asset AND h.measure = c.measure AND h.day BETWEEN c.day - 14 AND c.day - 1
+    GROUP BY ALL HAVING count(*) = 14)
+SELECT day, asset, measure, previous, value, change FROM changes JOIN usual USING (day, asset, measure)
+WHERE abs(change) >= 0.05 AND abs(change - m) > 5 * list_median(list_transform(past, lambda x: abs(x - m)))
+"""
