@@ -21,6 +21,34 @@ from lendscope.sources.csv_sink import read_report_csv, write_report_csv, writte
 from lendscope.sources.tables import Tables
 
 
+def series_reports(
+    valued: DataFrame, reserves: DataFrame, symbols: DataFrame, emode: DataFrame, start: dt.date, stop: dt.date, history_start: dt.date
+) -> dict[str, DataFrame]:
+    """The four reports with rows for every day of ``[start, stop]``. A day's rows follow
+    from its own balances and reserves and the e-mode files from ``history_start`` on."""
+    hf_series = health.health_factors(health.weighted_totals(valued, emode, start, stop, history_start))
+    return {
+        "deposits_repartition_over_time": positions.deposit_bands_over_time(valued, start, stop),
+        "debt_repartition_over_time": positions.debt_bands_over_time(valued, start, stop),
+        "hf_over_time": health.health_bands_over_time(hf_series),
+        "ata_rep_over_time": matrix.collateral_debt_matrix(valued, reserves, symbols, start, stop),
+    }
+
+
+def snapshot_reports(
+    valued: DataFrame, reserves: DataFrame, symbols: DataFrame, emode: DataFrame, events: DataFrame, day: dt.date
+) -> dict[str, DataFrame]:
+    """The three reports per deposit decile, on one day."""
+    by_decile = matrix.collateral_debt_matrix_by_decile(valued, reserves, symbols, day, day)
+    return {
+        "hf_per_decile": health.health_by_decile(valued, emode, day, day, ()),
+        "ata_rep_per_decile": by_decile.select(
+            "asset_from", "asset_to", "symbol_from", "symbol_to", "debt", "decile", "debt_ratio", "category"
+        ),
+        "inter_per_decile": activity.activity_bands_by_decile(activity.snapshot_activity(valued, events, day)),
+    }
+
+
 def chart_reports(
     valued: DataFrame,
     reserves: DataFrame,
@@ -32,19 +60,8 @@ def chart_reports(
     snapshot_day: dt.date = DEFAULT_SNAPSHOT_DAY,
 ) -> dict[str, DataFrame]:
     """The seven reports by output name, all from the valued positions ``valued``."""
-    hf_series = health.health_factors(health.weighted_totals(valued, emode, start, stop, start))
-    by_decile = matrix.collateral_debt_matrix_by_decile(valued, reserves, symbols, snapshot_day, snapshot_day)
-    return {
-        "deposits_repartition_over_time": positions.deposit_bands_over_time(valued, start, stop),
-        "debt_repartition_over_time": positions.debt_bands_over_time(valued, start, stop),
-        "hf_over_time": health.health_bands_over_time(hf_series),
-        "ata_rep_over_time": matrix.collateral_debt_matrix(valued, reserves, symbols, start, stop),
-        "hf_per_decile": health.health_by_decile(valued, emode, snapshot_day, snapshot_day, ()),
-        "ata_rep_per_decile": by_decile.select(
-            "asset_from", "asset_to", "symbol_from", "symbol_to", "debt", "decile", "debt_ratio", "category"
-        ),
-        "inter_per_decile": activity.activity_bands_by_decile(activity.snapshot_activity(valued, events, snapshot_day)),
-    }
+    series = series_reports(valued, reserves, symbols, emode, start, stop, start)
+    return series | snapshot_reports(valued, reserves, symbols, emode, events, snapshot_day)
 
 
 def run_all_reports(spark: SparkSession, tables: Tables, out_root: str, valued_path: str) -> DataFrame:

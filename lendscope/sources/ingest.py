@@ -118,7 +118,7 @@ def _pending_days(spark: SparkSession, feed: DataFrame, landed_path: str, days:
     return sorted(found - stored_days(spark, landed_path))
 
 
-def _with_markers(rows: DataFrame, days: list[dt.date], actions: tuple[str, ...] = ()) -> DataFrame:
+def with_markers(rows: DataFrame, days: list[dt.date], actions: tuple[str, ...] = ()) -> DataFrame:
     """``rows`` with a marker row for each day (and action), so that all their
     partitions are written."""
     spark = rows.sparkSession
@@ -153,11 +153,11 @@ def _land(
         part = feed.where(F.col("day").isin(chunk)).withColumn("_reason", reason)
         bad = part.where(F.col("_reason").isNotNull())
         bad = bad.select(*[c for c in feed.columns], F.col("_reason").alias("reason"))
-        replace_days(_with_markers(bad, chunk), quarantine_path)
+        replace_days(with_markers(bad, chunk), quarantine_path)
         good = part.where(F.col("_reason").isNull()).select(*good_cols)
         if prepare_good is not None:
             good = prepare_good(good, chunk)
-        replace_days(_with_markers(good, chunk, EVENT_ACTIONS if "action" in partition_cols else ()), landed_path, partition_cols)
+        replace_days(with_markers(good, chunk, EVENT_ACTIONS if "action" in partition_cols else ()), landed_path, partition_cols)
 
 
 def ingest_balance_feed(
