@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 
 def item_sums(rows: DataFrame, keys: Sequence[str], item: str, weight: str, amount: str) -> DataFrame:
-    """Per group and item: non-NULL sums of ``weight`` and ``amount``, NULL flags,
-    and the group totals ``_wtotal`` and ``_atotal`` (NULLs count as 0)."""
+    """Per group and item: non-NULL sums of ``weight`` and ``amount``, NULL flags, the
+    number of rows, and the group totals ``_wtotal`` and ``_atotal`` (NULLs count as 0)."""
     keys = list(keys)
     per_item = rows.groupBy(*keys, item).agg(
         F.coalesce(F.sum(weight), F.lit(0.0)).alias("_wsum"),
         F.max(F.col(weight).isNull()).alias("_wnull"),
         F.coalesce(F.sum(amount), F.lit(0.0)).alias("_asum"),
         F.max(F.col(amount).isNull()).alias("_anull"),
+        F.count(F.lit(1)).alias("_rows"),
     )
     group = Window.partitionBy(*keys)
     return per_item.withColumn("_wtotal", F.sum("_wsum").over(group)).withColumn("_atotal", F.sum("_asum").over(group))

@@ -6,10 +6,10 @@ values (each value repeated by its integer weight), with ``n`` entries: for
 ``cut = x[floor(h)] + (h - floor(h)) * (x[floor(h) + 1] - x[floor(h)])``.
 ``h`` is computed in integers, so whole positions stay whole.
 
-The exact version never gathers a group in one task: equal values are first
-collapsed with their summed weight and dealt into buckets between rough cuts from
-a sketch. Counts per bucket tell which few buckets hold the wanted ranks, and only
-those are sorted. A value's bucket follows from the value alone, so the result does
+The exact version never gathers a group in one task: values are dealt into buckets
+between rough cuts from a sketch. Sketch and counts are combined before the shuffle
+to a few rows per group; the counts tell which few buckets hold the wanted ranks, and
+only their values are shuffled and sorted. A value's bucket follows from the value alone, so the result does
 not depend on how Spark lays out or reuses its partitions.
 """
 
@@ -20,34 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.operators.broadcast import bounded_broadcast
+from lendscope.config import BROADCAST_MAX_ROWS
 from lendscope.session import reusable
 
 
-def _collapsed(values: DataFrame, groups: Sequence[str], value_col: str, weight_col: str | None) -> DataFrame:
-    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    return (
-        values.select(*[F.col(g) for g in groups], F.col(value_col).cast("double").alias("_x"), weight.alias("_w"))
-        .where(F.col("_x").isNotNull() & (F.col("_w") > 0))
-        .groupBy(*groups, "_x")
-        .agg(F.sum("_w").alias("_w"))
-    )
-
-
 #: Buckets per group; a bucket that holds a wanted rank is sorted by one task.
 BUCKETS = 128
 
 
-def _bucketed(collapsed: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each distinct value with ``_bucket``, the number of rough cuts at or below it."""
-    probs = [k / BUCKETS for k in range(1, BUCKETS)]
-    rough = reusable(collapsed.groupBy(*groups).agg(F.percentile_approx("_x", probs, 10 * BUCKETS).alias("_rough")))
-    # Written once: a second evaluation of the sketch could give other cuts.
-    bucket = F.size(F.filter("_rough", lambda cut: cut <= F.col("_x")))
-    joined = collapsed.join(bounded_broadcast(rough), list(groups)) if groups else collapsed.crossJoin(F.broadcast(rough))
-    return joined.withColumn("_bucket", bucket).drop("_rough")
-
-
 def exact_quantile_cuts(
     values: DataFrame,
     groups: Sequence[str],
@@ -59,48 +39,62 @@ def exact_quantile_cuts(
 
     ``weight_col`` repeats each value that many times in the list (a positive
     integer); without it every row counts once. NULL values are ignored.
-    Groups without values give no rows.
+    Groups without values give no rows. ``values`` is read three times, so it should
+    come from a table or checkpoint.
     """
     groups = list(groups)
-    values = _bucketed(_collapsed(values, groups, value_col, weight_col), groups)
-    totals = values.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_total"))
-    earlier = Window.partitionBy(*groups).orderBy("_bucket")
-    offsets = reusable(totals.withColumn("_offset", F.sum("_total").over(earlier) - F.col("_total")))
-    sizes = offsets.groupBy(*groups).agg(F.sum("_total").alias("_n"))
-    ks = F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k")
-    targets = sizes.select(*groups, "_n", ks).withColumn("_num", (F.col("_n") - 1) * F.col("k"))
-    targets = targets.withColumn("_lo", F.floor(F.col("_num") / steps).cast("long")).withColumn(
-        "_frac", (F.col("_num") % steps).cast("double") / steps
-    )
-    # Positions to look up: the lower entry, and the next one when h is not whole.
-    wanted = targets.select(
-        *groups,
-        "k",
-        F.explode(
-            F.when(F.col("_frac") > 0, F.array(F.col("_lo"), F.col("_lo") + 1)).otherwise(F.array(F.col("_lo")))
-        ).alias("_pos"),
-    )
-    # Find the bucket that holds each position, then the entry inside it.
-    within = (F.col("_offset") <= F.col("_pos")) & (F.col("_pos") < F.col("_offset") + F.col("_total"))
-    located = wanted.join(offsets, groups).where(within).select(*groups, "k", "_pos", "_bucket", "_offset")
-    located = reusable(located)
-    needed = located.select(*groups, "_bucket", "_offset").distinct()
-    inside = Window.partitionBy(*groups, "_bucket").orderBy("_x")
-    ranked = values.join(bounded_broadcast(needed), [*groups, "_bucket"]).withColumn(
-        "_start", F.col("_offset") + F.sum("_w").over(inside) - F.col("_w")
-    )
-    found = located.drop("_offset").join(ranked, [*groups, "_bucket"]).where(
-        (F.col("_start") <= F.col("_pos")) & (F.col("_pos") < F.col("_start") + F.col("_w"))
-    )
-    picked = found.join(targets.select(*groups, "k", "_lo", "_frac"), [*groups, "k"]).groupBy(*groups, "k").agg(
-        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_x"))).alias("_xlo"),
-        F.max(F.when(F.col("_pos") == F.col("_lo") + 1, F.col("_x"))).alias("_xhi"),
-        F.first("_frac").alias("_frac"),
-    )
-    cut = F.when(F.col("_frac") > 0, F.col("_xlo") + F.col("_frac") * (F.col("_xhi") - F.col("_xlo"))).otherwise(
-        F.col("_xlo")
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    rows = values.select(*groups, F.col(value_col).cast("double").alias("_x"), weight.alias("_w"))
+    rows = rows.where(F.col("_x").isNotNull() & (F.col("_w") > 0))
+    probs = [k / BUCKETS for k in range(1, BUCKETS)]
+    # Written once: a second evaluation of the sketch could give other cuts.
+    rough = reusable(rows.groupBy(*groups).agg(F.percentile_approx("_x", probs, 10 * BUCKETS).alias("_rough")))
+    few = rough.count() * (2 * steps + 2) <= BROADCAST_MAX_ROWS
+
+    def attach(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+        right = F.broadcast(right) if few else right
+        return left.join(right, keys, how) if keys else left.crossJoin(right)
+
+    bucket = F.size(F.filter("_rough", lambda cut: cut <= F.col("_x"))).alias("_bucket")
+    dealt = attach(rows, rough, groups).select(*groups, "_x", "_w", bucket)
+    wanted = _wanted_ranks(dealt.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_total")), groups, steps)
+    keys = [*groups, "_bucket"]
+    # Equal values are added up before the shuffle; only buckets with a wanted rank take part.
+    held = attach(dealt, wanted.select(keys), keys, "left_semi").groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
+    end = F.col("_offset") + F.sum("_w").over(Window.partitionBy(*keys).orderBy("_x"))
+    entries = attach(held, wanted, keys).withColumn("_end", end)
+    own = F.filter("_ranks", lambda r: (F.col("_end") - F.col("_w") <= r["position"]) & (r["position"] < F.col("_end")))
+    found = entries.select(*groups, "_x", F.explode(own).alias("_rank")).groupBy(*groups, F.col("_rank.k").alias("k")).agg(
+        F.max(F.when(~F.col("_rank.upper"), F.col("_x"))).alias("_lower"),
+        F.max(F.when(F.col("_rank.upper"), F.col("_x"))).alias("_upper"),
+        F.max("_rank.rest").alias("_rest"),
     )
-    return picked.select(*groups, F.col("k").cast("int").alias("k"), cut.alias("cut"))
+    between = F.col("_lower") + F.col("_rest").cast("double") / steps * (F.col("_upper") - F.col("_lower"))
+    cut = F.when(F.col("_rest") > 0, between).otherwise(F.col("_lower"))
+    return found.select(*groups, F.col("k").cast("int").alias("k"), cut.alias("cut"))
+
+
+def _wanted_ranks(totals: DataFrame, groups: list[str], steps: int) -> DataFrame:
+    """The buckets that hold an entry which a cut needs: ``groups..., _bucket, _offset,
+    _ranks``, with the number of entries in earlier buckets and the entries wanted.
+
+    Cut ``k`` lies ``rest / steps`` of the way from its lower entry to the next one.
+    """
+    everything = Window.partitionBy(*groups)
+    last = F.sum("_total").over(everything) - 1
+    offset = F.sum("_total").over(everything.orderBy("_bucket")) - F.col("_total")
+    counted = totals.select(*groups, "_bucket", "_total", offset.alias("_offset"), last.alias("_last"))
+
+    def entry(k, upper: bool):
+        rest = F.col("_last") * k % steps
+        # Exact in doubles up to 2^53 entries, as the quotient is whole.
+        at = ((F.col("_last") * k - rest) / steps).cast("long") + int(upper)
+        return F.struct(k.alias("k"), at.alias("position"), F.lit(upper).alias("upper"), rest.alias("rest"))
+
+    ks = F.sequence(F.lit(0).cast("long"), F.lit(steps).cast("long"))
+    both = F.concat(F.transform(ks, lambda k: entry(k, False)), F.filter(F.transform(ks, lambda k: entry(k, True)), lambda r: r["rest"] > 0))
+    here = F.filter(both, lambda r: (F.col("_offset") <= r["position"]) & (r["position"] < F.col("_offset") + F.col("_total")))
+    return counted.select(*groups, "_bucket", "_offset", here.alias("_ranks")).where(F.size("_ranks") > 0)
 
 
 def approx_quantile_cuts(

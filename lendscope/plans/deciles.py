@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendscope.config import DECILE_STEPS, DEFAULT_SNAPSHOT_DAY, DEFAULT_START, DEFAULT_STOP, RAY
 from lendscope.functions import digits_ok
 from lendscope.operators.quantiles import approx_linear_cuts, approx_quantile_cuts, bucket_by_cuts, exact_quantile_cuts
-from lendscope.plans.positions import depositors, in_range, position_values, user_totals
+from lendscope.plans.positions import depositors, holdings, in_range, position_values, user_totals
 from lendscope.session import reusable
 from lendscope.sources.tables import Tables
 
@@ -133,7 +133,8 @@ def position_weighted_deciles_query(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_deposit_quantile_cuts_query(spark: SparkSession, root: str) -> DataFrame:
-    return approx_deposit_cuts(_depositors(spark, root))
+    t = Tables.at(spark, root)
+    return approx_deposit_cuts(depositors(user_totals(position_values(t.balances, t.reserves, DEFAULT_START, DEFAULT_STOP))))
 
 
 def approx_user_deposit_deciles_query(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +144,7 @@ def approx_user_deposit_deciles_query(spark: SparkSession, root: str) -> DataFra
 def rate_weighted_yield_by_decile_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
     day = DEFAULT_SNAPSHOT_DAY
-    positions = position_values(t.balances, t.reserves, day, day)
+    positions = reusable(holdings(position_values(t.balances, t.reserves, day, day)))
     deciles = user_deposit_deciles(reusable(depositors(user_totals(positions))))
     return rate_weighted_yield(positions, deciles, reserve_rates(t.reserves, day, day))
 

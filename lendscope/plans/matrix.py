@@ -23,7 +23,7 @@ from lendscope.functions import pair_label
 from lendscope.operators.attribution import item_sums, pair_contributions
 from lendscope.operators.broadcast import bounded_broadcast
 from lendscope.plans.deciles import position_weighted_deciles
-from lendscope.plans.positions import clean_reserves, depositors, in_range, position_values, symbol_table, user_totals
+from lendscope.plans.positions import clean_reserves, depositors, in_range, position_values, symbol_table
 from lendscope.session import reusable
 from lendscope.sources.csv_sink import written_report
 from lendscope.sources.tables import Tables
@@ -47,10 +47,14 @@ def asset_pair_grid(reserves: DataFrame, symbols: DataFrame, start: dt.date | No
     )
 
 
+def account_items(positions: DataFrame) -> DataFrame:
+    """Per account-day and asset: summed deposit and debt, NULL flags, rows and account totals."""
+    return item_sums(positions, ACCOUNT_DAY, "asset", "deposit_usd", "debt_usd")
+
+
 def borrower_items(positions: DataFrame, floor: float = BORROWER_FLOOR_USD) -> DataFrame:
-    """Per borrower-day and asset: summed deposit and debt, NULL flags and account totals."""
-    items = item_sums(positions, ACCOUNT_DAY, "asset", "deposit_usd", "debt_usd")
-    return items.where(F.col("_atotal") > F.lit(floor))
+    """The account items of borrowers."""
+    return account_items(positions).where(F.col("_atotal") > F.lit(floor))
 
 
 def debt_attribution(positions: DataFrame) -> DataFrame:
@@ -101,12 +105,14 @@ def collateral_debt_matrix_by_decile(
     symbol_from, symbol_to, debt, debt_ratio, category``.
 
     Only depositors take part, each with all its rows; among them borrowers
-    contribute. The valued rows are checkpointed once and feed both the
-    row-weighted deciles and the attribution.
+    contribute. Sums per account, day and asset are checkpointed once and feed both
+    the row-weighted deciles and the attribution.
     """
-    rows = reusable(in_range(positions, start, stop))
-    deciles = position_weighted_deciles(depositors(user_totals(rows))).select("day", "user_address", "decile")
-    items = borrower_items(rows).join(deciles, ACCOUNT_DAY)
+    items = reusable(account_items(in_range(positions, start, stop)))
+    totals = items.groupBy(*ACCOUNT_DAY).agg(F.max("_wtotal").alias("deposit_usd"), F.sum("_rows").alias("positions"))
+    # The deciles read the totals several times.
+    deciles = position_weighted_deciles(reusable(depositors(totals))).select("day", "user_address", "decile")
+    items = items.where(F.col("_atotal") > F.lit(BORROWER_FLOOR_USD)).join(deciles, ACCOUNT_DAY)
     pairs = pair_contributions(items, [*ACCOUNT_DAY, "decile"], "asset", "asset_from", "asset_to")
     grid = asset_pair_grid(reserves, symbols, start, stop).withColumn(
         "decile", F.explode(F.sequence(F.lit(1), F.lit(DECILE_STEPS)))
