@@ -36,7 +36,10 @@ SUFFIXES_PER_TREE = 100_000
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """``text_key, text, copies`` for every different text; a null text has no row."""
-    return docs.where("text is not null").groupBy(text_key()).agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    texts = docs.where("text is not null").groupBy(text_key()).agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    # Joins on the key imply this filter. Stated here, it makes the plans of all readers
+    # equal, so that Spark shuffles the texts once for all of them.
+    return texts.where("text_key is not null")
 
 
 def text_key():
