@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -24,6 +25,8 @@ from lendscope.session import reusable
 
 #: Words in a run that is looked up by itself.
 RUN_WORDS = 8
+#: Neighbouring runs of which one is kept.
+RUNS = 8
 _MARKS = re.compile(r"^((?:\s?>)+)")
 
 
@@ -47,22 +50,26 @@ def line_key(line: str) -> int | None:
 
 
 def run_keys(lines: list[str]) -> np.ndarray:
-    """Hashes of all runs of words over the lines; fewer words are one run."""
+    """Hashes of runs of words over the lines: the smallest of every ``RUNS`` neighbours,
+    so that two texts with as many runs in common share one. Fewer runs are all kept,
+    and fewer words are one run."""
     words = word_hashes("\n".join(lines).casefold())
-    return window_hashes(words, min(RUN_WORDS, max(len(words), 1)))
+    runs = window_hashes(words, min(RUN_WORDS, max(len(words), 1)))
+    return np.unique(sliding_window_view(runs, RUNS).min(1)) if len(runs) >= RUNS else np.unique(runs)
 
 
 def passage_keys(lines: list[str], below: dict[int, list[str]]) -> list[int]:
-    """Hashes of the lines and their runs of words, by themselves and with the
-    lines quoted so many levels ``below`` them."""
-    found = np.array(sorted({line_key(x) for x in lines} - {None}), np.int64).view(np.uint64)
-    if not len(found):
+    """Hashes of the lines and of runs of words in them. With the lines quoted so many
+    levels ``below`` them, each line, and the text as a whole, has one more per level."""
+    own = np.array(sorted({line_key(x) for x in lines} - {None}), np.int64).view(np.uint64)
+    if not len(own):
         return []
-    keys = [found := np.union1d(found, run_keys(lines))]
+    runs = run_keys(lines)
+    keys, anchors = [own, runs], np.append(own, runs.min())
     for level, quoted in below.items():
-        runs = run_keys(quoted)
-        if len(runs):
-            keys.append(mixed(found ^ mixed(runs.min() + np.uint64(level))))
+        deeper = run_keys(quoted)
+        if len(deeper):
+            keys.append(mixed(anchors ^ mixed(deeper[:1] + np.uint64(level))))
     return np.unique(np.concatenate(keys)).view(np.int64).tolist()
 
 
@@ -74,7 +81,8 @@ def quotation_threads(messages: DataFrame) -> DataFrame:
     conversation is in reply order; ``conversation_id`` is its first message. A
     message without a known quote opens a conversation. Of messages that wrote
     the same and quoted the same, the first counts. Null texts are empty; rows without
-    ``message_id`` are left out, and repeats of one count once.
+    ``message_id`` are left out, and repeats of one count once. A message without
+    ``sent`` neither replies nor is replied to.
     """
 
     def parse(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,20 +96,29 @@ def quotation_threads(messages: DataFrame) -> DataFrame:
                 outer = min(levels, default=0)
                 written = passage_keys(own.split("\n"), {level - outer + 1: lines for level, lines in levels.items()})
                 replied = passage_keys(levels.pop(outer, []), {level - outer: lines for level, lines in levels.items()})
-                rows.append((own, written, replied))
-            out = pd.DataFrame(rows, columns=["own", "written", "quoted"])
-            yield out.assign(message_id=part["message_id"].to_numpy(), sent=part["sent"].to_numpy())
-
-    chosen = messages.where("message_id is not null").select("message_id", "sent", "text")
-    parsed = reusable(
-        chosen.mapInPandas(parse, "own string, written array<long>, quoted array<long>, message_id long, sent long")
-        .groupBy("message_id").agg(F.min(F.struct("sent", "own", "written", "quoted")).alias("m")).select("message_id", "m.*")
-    )
+                rows.append((written, replied))
+            out = pd.DataFrame(rows, columns=["written", "quoted"])
+            yield pd.concat([out, part[["message_id", "sent", "version"]].reset_index(drop=True)], axis=1)
+
+    def unquoted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part.assign(text=[split_quotes(text)[0] for text in part["text"]])
+
+    rows = messages.where("message_id is not null").select("message_id", "sent", F.xxhash64("text").alias("version"), "text")
+    ids = "message_id long, sent long, version long"
+
+    def first_of_each(found: DataFrame, *columns: str) -> DataFrame:
+        chosen = F.min(F.struct("sent", "version", *columns)).alias("m")
+        return found.groupBy("message_id").agg(chosen).select("message_id", "m.*")
+
+    # Only keys are kept for the search; the texts are read again at the end.
+    parsed = reusable(first_of_each(rows.mapInPandas(parse, f"written array<long>, quoted array<long>, {ids}"), "written", "quoted"))
+    # A message without a date can't be told to be earlier than its quote.
     authors = reusable(
-        parsed.select("message_id", "sent", F.explode("written").alias("line"))
+        parsed.where("sent is not null").select("message_id", "sent", F.explode("written").alias("line"))
         .groupBy("line").agg(F.min(F.struct("sent", "message_id")).alias("author"), F.count("*").alias("writers"))
     )
-    quotes = reusable(parsed.select("message_id", "sent", F.explode("quoted").alias("line")))
+    quotes = parsed.select("message_id", "sent", F.explode("quoted").alias("line"))
     votes = (
         quotes.join(authors, "line")
         .where((F.col("author.sent") < F.col("sent")) & (F.col("author.message_id") != F.col("message_id")))
@@ -117,8 +134,9 @@ def quotation_threads(messages: DataFrame) -> DataFrame:
         reached = further.select("message_id", F.coalesce("_top", "top").alias("top"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"))
         if further.where("_top is not null").isEmpty():
             break
-    found = parsed.select("message_id", "sent", "own").join(replies, "message_id", "left").join(reached, "message_id", "left")
+    own = first_of_each(rows.mapInPandas(unquoted, f"{ids}, text string"), "text")
+    found = own.join(replies, "message_id", "left").join(reached, "message_id", "left")
     return found.select(
         "message_id", F.coalesce("top", "message_id").alias("conversation_id"), "reply_to",
-        F.coalesce("depth", F.lit(0)).alias("depth"), "sent", F.col("own").alias("text"),
+        F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "text",
     )

@@ -156,3 +156,27 @@ def test_quotes_are_found_when_wrapped_anew_or_written_twice(spark):
     ]
     got = quotation_threads(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
     assert {r["message_id"]: r["reply_to"] for r in got} == {1: None, 2: 1, 3: None, 4: None, 5: 3, 6: 4, 7: 6}
+
+
+def test_undated_messages_change_no_link(spark):
+    rows = [(1, 1, "Shall we meet on Monday?"), (2, 2, "> Shall we meet on Monday?\nYes."), (3, None, "Shall we meet on Monday?"), (2, 2, "> Shall we meet on Monday?\nYes.")]
+    got = quotation_threads(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r["message_id"]: (r["reply_to"], r["text"]) for r in got} == {
+        1: (None, "Shall we meet on Monday?"), 2: (1, "Yes."), 3: (None, "Shall we meet on Monday?"),
+    }
+    assert len(got) == 3
+
+
+def test_long_quotes_are_linked_however_they_are_wrapped(spark):
+    """Made-up messages, each quoting a stretch of an earlier one in lines of another length."""
+    draw = random.Random(8)
+    texts = [[f"w{draw.randrange(900)}" for _ in range(60)] for _ in range(30)]
+    lines = lambda words, width, mark: "\n".join(mark + " ".join(words[i : i + width]) for i in range(0, len(words), width))
+    rows, expected = [], {}
+    for i, own in enumerate(texts):
+        of = draw.randrange(i) if i else None
+        quote = lines(texts[of][(k := draw.randrange(40)) : k + 20], draw.randrange(3, 12), "> ") + "\n" if i else ""
+        rows.append((i, i, quote + lines(own, 9, "")))
+        expected[i] = of
+    got = quotation_threads(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r["message_id"]: r["reply_to"] for r in got} == expected
