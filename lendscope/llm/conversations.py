@@ -126,14 +126,14 @@ def quotation_threads(messages: DataFrame) -> DataFrame:
     )
     replies = votes.groupBy("message_id").agg(F.max_by("author.message_id", F.struct("weight", "author")).alias("reply_to"))
     replies = reusable(replies)
-    # Each round doubles how far up every message has looked.
-    reached = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"))
-    while True:
-        up = reached.select(F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        further = reusable(reached.join(up, "top", "left"))
-        reached = further.select("message_id", F.coalesce("_top", "top").alias("top"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"))
-        if further.where("_top is not null").isEmpty():
-            break
+    # Each round doubles how far up the messages have looked that are not at the top yet.
+    below = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"))
+    reached = below.limit(0)
+    while not below.isEmpty():
+        up = reached.unionByName(below).select(F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
+        further = reusable(below.join(up, "top", "left"))
+        reached = reached.unionByName(further.where("_top is null").select("message_id", "top", "depth"))
+        below = further.where("_top is not null").select("message_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth"))
     own = first_of_each(rows.mapInPandas(unquoted, f"{ids}, text string"), "text")
     found = own.join(replies, "message_id", "left").join(reached, "message_id", "left")
     return found.select(
