@@ -21,6 +21,8 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 #: Letters beyond the alphabets below U+0600 share these many vectors.
 CODES, SHARED = 0x600, 0xA00
+#: Different runs whose vectors are held at a time.
+BLOCK = 4096
 
 
 @functools.lru_cache(maxsize=1)
@@ -40,8 +42,12 @@ def profile(text: str | None) -> np.ndarray | None:
     size = CODES + SHARED
     runs, counts = np.unique((codes[:-2] * size + codes[1:-1]) * size + codes[2:], return_counts=True)
     first, second, third = _letter_vectors()
-    bound = first[runs // size**2] * second[runs // size % size] * third[runs % size]
-    return counts.astype(np.float32) @ bound.astype(np.float32)
+    total = np.zeros(DIMENSIONS, np.float32)
+    for at in range(0, len(runs), BLOCK):
+        part = runs[at : at + BLOCK]
+        bound = first[part // size**2] * second[part // size % size] * third[part % size]
+        total += counts[at : at + BLOCK].astype(np.float32) @ bound.astype(np.float32)
+    return total
 
 
 @dataclass

@@ -116,7 +116,7 @@ def _place(hashed: str) -> Column:
     return F.col(hashed) / F.lit(float(HASHES))
 
 
-def mixed_documents(
+def mixed_rows(
     docs: DataFrame,
     budget_share: float = 1.0,
     max_epochs: float = 4.0,
@@ -124,15 +124,14 @@ def mixed_documents(
     seed: int = 1,
     keep_all: bool = False,
 ) -> DataFrame:
-    """The rows of ``docs`` as often as the mixture reads them, with ``mix_epoch``
-    (from 0), ``mix_block`` and ``mix_order``.
+    """The rows of ``docs`` as often as the mixture reads them, each as a struct
+    ``document``, with ``mix_epoch`` (from 0), ``mix_block`` and ``mix_order``.
 
     Every ``mix_block`` holds the sources in their weights; ``mix_order`` permutes
     the rows within it. Training reads the rows by both. A null source is a source
     of its own. A source's last epoch ends before the document that would exceed
     its budget. With ``keep_all`` every source is read once at least, also beyond its
-    budget, so that only repeats are cut. Rows that repeat a ``doc_id`` stay together. No columns of ``docs``
-    may have these names.
+    budget, so that only repeats are cut. Rows that repeat a ``doc_id`` stay together.
     """
     named = F.coalesce(F.concat(F.lit("s:"), F.col("source")), F.lit("none"))
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11)
@@ -142,13 +141,21 @@ def mixed_documents(
         weights = weights.withColumn("budget", F.greatest("budget", F.col("tokens").cast("double")))
     plan = reusable(_reading_plan(rows, weights))
     n_blocks = F.lit(max(1.0, (weights.agg(F.sum("budget")).first()[0] or 0) / BLOCK_TOKENS))
-    plan = bounded_broadcast(plan.select(F.struct("epochs", "reads", "cutoff", "source").alias("_mix")))
-    read = docs.withColumn("_hash", hashed).join(plan, named == F.col("_mix.source"))
-    times = (F.col("_mix.epochs") + (F.col("_hash") < F.col("_mix.cutoff")).cast("long")).cast("int")
+    plan = bounded_broadcast(plan)
+    read = docs.select(F.struct("*").alias("document"), named.alias("source"), hashed.alias("hash")).join(plan, "source")
+    times = (F.col("epochs") + (F.col("hash") < F.col("cutoff")).cast("long")).cast("int")
     read = read.where(times > 0).withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), times - 1)))
-    through = F.least((F.col("mix_epoch") + _place("_hash")) / F.col("_mix.reads"), F.lit(1 - 1e-9))
-    read = read.withColumn("mix_block", F.floor(through * n_blocks))
-    return read.withColumn("mix_order", F.xxhash64("_hash", "mix_epoch")).drop("_hash", "_mix")
+    through = F.least((F.col("mix_epoch") + _place("hash")) / F.col("reads"), F.lit(1 - 1e-9))
+    return read.select(
+        "document", "mix_epoch", F.floor(through * n_blocks).alias("mix_block"), F.xxhash64("hash", "mix_epoch").alias("mix_order")
+    )
+
+
+def mixed_documents(docs: DataFrame, **limits) -> DataFrame:
+    """The columns of ``mixed_rows`` with the documents' own beside them; columns of
+    ``docs`` named like those of the order are replaced."""
+    order = ["mix_epoch", "mix_block", "mix_order"]
+    return mixed_rows(docs.drop(*order), **limits).select("document.*", *order)
 
 
 def source_mixture_query(spark: SparkSession, root: str) -> DataFrame:

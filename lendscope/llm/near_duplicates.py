@@ -37,8 +37,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 64, 6
 PROBES = 64
 #: A pair is looked at only if its signatures agree on this share of positions,
-#: as those at the threshold do but for a deviation of five times the usual.
-LEAST_AGREEMENT = 0.6
+#: as those at the threshold do but for about 2 pairs in a million.
+LEAST_AGREEMENT = 0.55
 #: Sets of up to so many shingles are also grouped by their shingles.
 SHORT = 32
 #: What one task compares: members of buckets, and shingles of clusters.

@@ -8,6 +8,7 @@ unknown) has its own bands, drawn around the middle of all its documents.
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 from collections.abc import Iterator
 
@@ -55,11 +56,19 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
+@functools.lru_cache(maxsize=1 << 16)
+def _script(letter: str) -> str:
+    return unicodedata.name(letter, "UNKNOWN").split(" ")[0]
+
+
 def script_of(text: str) -> str:
-    """The script of most letters among 64 spread over the text; ``NONE`` without letters."""
-    letters = [c for c in text[:: max(1, len(text) // 256)] if c.isalpha()][:64] or [c for c in text if c.isalpha()][:64]
-    scripts = [unicodedata.name(c, "UNKNOWN").split(" ")[0] for c in letters]
-    return max(sorted(set(scripts)), key=scripts.count, default="NONE")
+    """The script of most letters of the text, ties by name; ``NONE`` without letters."""
+    counts: dict[str, int] = {}
+    for code, n in zip(*np.unique(np.frombuffer(text.encode("utf-32-le"), np.uint32), return_counts=True)):
+        if chr(code).isalpha():
+            script = _script(chr(code))
+            counts[script] = counts.get(script, 0) + int(n)
+    return max(sorted(counts), key=counts.__getitem__, default="NONE")
 
 
 def token_measures(ids: np.ndarray, n_chars: int, partial: np.ndarray) -> tuple[float, float, float]:

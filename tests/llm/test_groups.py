@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import mix_sources
+from lendscope.llm import embedding_index
 from lendscope.llm import near_duplicates as near_duplicates_module
 from lendscope.llm.components import component_labels
 from lendscope.llm.conversations import quotation_threads
@@ -98,6 +99,33 @@ def test_near_vectors_equal_all_pairs(spark):
         assert sum(r["n_links"] for r in got) == 2 * len(linked)
 
 
+def test_copies_of_a_vector_are_linked_with_each_other_and_its_neighbours(spark):
+    random_ = np.random.default_rng(4)
+    one, other = random_.normal(size=(2, 32))
+    rows = [(i, one.tolist(), "x") for i in range(50)] + [(90, (one + other * 0.1).tolist(), "x"), (91, one.tolist(), "y"), (92, other.tolist(), "x")]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    want = {**dict.fromkeys(range(50), (50, 0)), 90: (50, 0), 91: (0, 91), 92: (0, 92)}
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == want
+
+
+@pytest.mark.parametrize("dimensions", [8, 64])
+def test_larger_tables_need_no_more_comparisons_and_lose_no_links(dimensions):
+    """Pairs at the threshold, with the pivots of a table of a thousand and of a million vectors."""
+    random_ = np.random.default_rng(6)
+    a, b = random_.normal(size=(2, 4000, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.93 * a + (1 - 0.93**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    for size in (1000, 1_000_000):
+        points = embedding_index.pivots(dimensions, embedding_index.pivot_count(size, dimensions))
+        near = [np.argsort(-(x @ points), axis=1)[:, : embedding_index.NEAREST] for x in (a, b)]
+        shared = lambda x, y: (x[:, :, None] == y[:, None, :]).sum((1, 2))
+        assert (shared(*near) >= 2).mean() >= 0.99
+        if dimensions == 64:
+            met = sum((n := shared(near[0], np.roll(near[0], k, axis=0))) @ (n - 1) / 2 for k in range(1, 40)) / 39 / len(a)
+            assert met * size <= 3 * embedding_index.CANDIDATES
+
+
 def test_mixture_meets_budgets_and_repeats(spark):
     sizes = {"big": 600, "mid": 200, "small": 50, None: 20}
     rows = [(i, "word " * (1 + i % 7), source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]

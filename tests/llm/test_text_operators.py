@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -178,6 +179,51 @@ def test_each_licence_is_told_from_its_relatives():
         assert [m[0] for m in index.matches(f"Some words before. {text} And some after it.")] == [name], text[:80]
 
 
+@pytest.mark.parametrize("count", [20, 200])
+def test_whole_licences_are_named_once_however_they_were_changed(count):
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    draw = random.Random(count)
+    for name, text in license_scan.TEMPLATES:
+        words = re.findall("[A-Za-z0-9]+", text)
+        if len(words) < 150:
+            continue
+        at = len(words) // 3
+        new = [draw.choice(["the", "of", "you", f"q{draw.randrange(900)}"]) for _ in range(count)]
+        longer = index.matches(" ".join(["Intro", *words[:at], *new, *words[at:], "End"]))
+        assert [(m[0], m[3]) for m in longer] == [(name, 1)] and longer[0][2] >= 0.99 * len(words)
+        if len(words) > 4 * count:
+            for changed in (words[:at] + words[at + count :], words[:at] + words[at + count :] + words[at : at + count]):
+                assert [m[0] for m in index.matches(" ".join(changed))] == [name]
+
+
+def test_alignment_equals_a_plain_table():
+    draw = np.random.default_rng(3)
+    for _ in range(60):
+        a, b = (draw.integers(1, 5, draw.integers(1, 8)).astype(np.uint64) for _ in range(2))
+        table = {(i, j): (-i - j, 0) for i in range(len(a) + 1) for j in range(len(b) + 1) if not i or not j}
+        for i in range(1, len(a) + 1):
+            for j in range(1, len(b) + 1):
+                same = int(a[i - 1] == b[j - 1])
+                steps = [(*table[i - 1, j - 1], 2 * same - 1, same), (*table[i - 1, j], -1, 0), (*table[i, j - 1], -1, 0)]
+                table[i, j] = max((score + s, matched + m) for score, matched, s, m in steps)
+        assert license_scan.aligned(a, b, whole=True)[0] == table[len(a), len(b)][1]
+        assert license_scan.aligned(a, b, whole=False)[0] == max(table.values())[1]
+
+
+def test_scripts_count_every_letter():
+    assert quality_rules.script_of("abc " * 80 + "д" * 241) == "CYRILLIC"
+    assert quality_rules.script_of("д" * 300 + " x" * 299) == "CYRILLIC"
+    assert [quality_rules.script_of(t) for t in ("", "12 ?!", "aд")] == ["NONE", "NONE", "CYRILLIC"]
+
+
+def test_letter_profiles_equal_a_sum_over_runs(monkeypatch):
+    monkeypatch.setattr(language_id, "BLOCK", 7)
+    first, second, third = language_id._letter_vectors()
+    text = " the old mill über the river "
+    want = sum(first[ord(a)].astype(int) * second[ord(b)] * third[ord(c)] for a, b, c in zip(text, text[1:], text[2:]))
+    assert (language_id.profile("The old, MILL über the river!") == want).all()
+
+
 @pytest.mark.parametrize("tokens", [1, 700, 1023])
 def test_cut_plan_covers_the_rest(tokens):
     from lendscope.llm.packing import cut_plan
