@@ -2,13 +2,18 @@
 
 Each stage takes the documents that the one before it kept; its result is written
 as Parquet and read back, so that a stage never repeats the work of another.
+
+Null, blank and very short texts end at the quality rules. An empty table stays
+empty through all stages. Rows that repeat a ``doc_id`` are kept or dropped together,
+and further columns of the documents are carried along up to packing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendscope.llm.mixing import mixed_documents
+from lendscope.llm.mixing import mixed_rows
 from lendscope.llm.near_duplicates import near_duplicates
 from lendscope.llm.packing import packed_documents
 from lendscope.llm.quality_classifier import THRESHOLD, fit_quality, quality_scores
@@ -18,7 +23,8 @@ from lendscope.session import work_folder
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    names = kept.select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(names, docs["doc_id"] == names["kept_id"], "left_semi")
 
 
 def pass_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document once, and those of small sources up to four times."""
-    return mixed_documents(docs, keep_all=True).select(docs.columns)
+    return mixed_rows(docs, keep_all=True).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
