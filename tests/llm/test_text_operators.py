@@ -140,9 +140,29 @@ def test_unknown_words_are_unlikelier_than_known_ones_of_their_class(spark, monk
     made_up = [f"junk{i}" for i in range(200)]
     texts = [f"w1 w2 {x} w3 w4" for x in words + made_up]
     scores = [r["log_likelihood"] for r in pseudo_likelihood.pseudo_likelihoods(documents(spark, texts), learned).orderBy("doc_id").collect()]
-    classes = learned.frequent.classes(word_hashes(" ".join(words + made_up)))
-    for i in range(300, 500):
-        assert all(scores[i] < scores[k] - 1 for k in range(300) if classes[k] == classes[i])
+    codes = learned.frequent.codes(word_hashes(" ".join(words + made_up)))
+    same = [(i, k) for i in range(300, 500) for k in range(300) if codes[k] == codes[i]]
+    assert same and all(scores[i] < scores[k] - 1 for i, k in same)
+    assert np.mean(scores[300:]) < np.mean(scores[:300]) - 0.5
+
+
+def test_rare_words_are_expected_where_they_usually_stand(spark):
+    draw = random.Random(9)
+    frequent = [f"f{i}" for i in range(40)]
+    pairs = {f"rare{i}": (frequent[i % 40], frequent[(7 * i + 3) % 40]) for i in range(80)}
+    sentence = lambda word, sides: f"{sides[0]} {word} {sides[1]}"
+    texts = [" ".join(sentence(w, pairs[w]) for w in draw.choices(list(pairs), k=150)) for _ in range(150)]
+    docs = documents(spark, texts)
+    usual = [sentence(w, pairs[w]) for w in pairs]
+    # Each word in the place of another that is as frequent.
+    moved = [sentence(w, pairs[f"rare{(i + 11) % 80}"]) for i, w in enumerate(pairs)]
+    asked = documents(spark, usual + moved)
+    found = []
+    for parts in (2, 7):
+        learned = pseudo_likelihood.train(docs.repartition(parts), rounds=6)
+        found.append([r["log_likelihood"] for r in pseudo_likelihood.pseudo_likelihoods(asked, learned).orderBy("doc_id").collect()])
+    assert np.allclose(*found, atol=1e-4)
+    assert sum(a > b for a, b in zip(found[0][:80], found[0][80:])) >= 76
 
 
 def test_training_reads_every_word(spark):
