@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files ``name`` (a glob) in ``folder``, a few per micro-batch."""
-    schema = spark.read.option("pathGlobFilter", name).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", name)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the Parquet tables ``name`` (a glob) in ``folder``, each a file or a folder
+    of files, a few files per micro-batch; with None, all that have arrived.
+
+    Spark takes files in the order of their times of change, and those of one time in any order.
+    """
+    # As a glob, since Spark streams from a plain path only if it is a folder.
+    path = f"{folder.rstrip('/')}/{{{name}}}"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def write_batch(df: DataFrame, batch_id: int, log_path: str) -> None:

@@ -101,5 +101,5 @@ def stream_dormant_borrowers(
 
 def dormant_borrower_alerts_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
-    events = table_stream(spark, root, "protocol_events.parquet")
+    events = table_stream(spark, root, "protocol_events.parquet", None)
     return stream_dormant_borrowers(events, t.balances, t.reserves, work_folder(spark, "dormant_borrowers"))

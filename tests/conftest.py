@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.compare import duckdb_over
 
@@ -41,3 +42,14 @@ def spark():
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duckdb_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def split_tables(spark, sf001):
+    """The tables of ``sf001``, each a folder of files that came in no order of days."""
+    root = tempfile.mkdtemp(prefix="lendscope-split-")
+    for name in ("user_balances", "reserve_snapshots", "reserve_symbols", "emode_snapshots", "protocol_events"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        key = "day" if "day" in table.columns else "underlyingAsset"
+        table.repartitionByRange(4, F.desc(key)).write.parquet(f"{root}/{name}.parquet")
+    return root

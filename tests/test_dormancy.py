@@ -18,6 +18,10 @@ def test_alerts_match_sql(spark, sf001, duck001):
     assert_matches_sql(found, duck001, DORMANT_BORROWER_ALERTS_SQL, rel=1e-7)
 
 
+def test_alerts_from_tables_of_several_files(spark, split_tables, duck001):
+    assert_matches_sql(dormant_borrower_alerts_query(spark, split_tables), duck001, DORMANT_BORROWER_ALERTS_SQL, rel=1e-7)
+
+
 def test_alerts_come_when_due_and_once_over_restarts(spark, sf001, duck001):
     t = Tables.at(spark, sf001)
     folder = work_folder(spark, "test_dormancy")
