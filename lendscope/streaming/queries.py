@@ -1,4 +1,8 @@
-"""The streaming jobs over a folder of input tables, each in a fresh work folder."""
+"""The streaming jobs over a folder of input tables, each in a fresh work folder.
+
+A finished table no longer tells in which order its files came, and days that came out of
+order would count as late. So all its files are one delivery.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +24,7 @@ def streaming_interaction_counts_query(spark: SparkSession, root: str) -> DataFr
 
 
 def streaming_emode_state_query(spark: SparkSession, root: str) -> DataFrame:
-    return stream_emode_state(table_stream(spark, root, "emode_snapshots.parquet"), work_folder(spark, "stream_emode"))
+    return stream_emode_state(table_stream(spark, root, "emode_snapshots.parquet", None), work_folder(spark, "stream_emode"))
 
 
 def streaming_event_counts_by_block_day_query(spark: SparkSession, root: str) -> DataFrame:
