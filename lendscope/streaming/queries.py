@@ -28,7 +28,7 @@ def streaming_emode_state_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_event_counts_by_block_day_query(spark: SparkSession, root: str) -> DataFrame:
-    return stream_block_day_counts(table_stream(spark, root, "protocol_events.parquet"), work_folder(spark, "stream_block_days"))
+    return stream_block_day_counts(table_stream(spark, root, "protocol_events.parquet", None), work_folder(spark, "stream_block_days"))
 
 
 def streaming_health_bands_query(spark: SparkSession, root: str) -> DataFrame:
