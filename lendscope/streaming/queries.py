@@ -34,5 +34,5 @@ def streaming_event_counts_by_block_day_query(spark: SparkSession, root: str) ->
 def streaming_health_bands_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.at(spark, root)
     return stream_health_bands(
-        table_stream(spark, root, "user_balances.parquet"), t.reserves, t.emode, work_folder(spark, "stream_health")
+        table_stream(spark, root, "user_balances.parquet", None), t.reserves, t.emode, work_folder(spark, "stream_health")
     )

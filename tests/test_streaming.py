@@ -29,7 +29,7 @@ def test_stream_final_result(spark, sf001, duck001, query, sql):
     assert_matches_sql(query(spark, sf001), duck001, sql, rel=1e-7, abs_=1e-6)
 
 
-@pytest.mark.parametrize("query,sql", CASES[1:3], ids=[q.__name__ for q, _ in CASES[1:3]])
+@pytest.mark.parametrize("query,sql", CASES[1:], ids=[q.__name__ for q, _ in CASES[1:]])
 def test_stream_of_tables_of_several_files(spark, split_tables, duck001, query, sql):
     assert_matches_sql(query(spark, split_tables), duck001, sql, rel=1e-7, abs_=1e-6)
 
