@@ -20,7 +20,7 @@ from lendscope.streaming.jobs import (
 
 
 def streaming_interaction_counts_query(spark: SparkSession, root: str) -> DataFrame:
-    return stream_interaction_counts(table_stream(spark, root, "protocol_events.parquet"), work_folder(spark, "stream_counts"))
+    return stream_interaction_counts(table_stream(spark, root, "protocol_events.parquet", None), work_folder(spark, "stream_counts"))
 
 
 def streaming_emode_state_query(spark: SparkSession, root: str) -> DataFrame:
