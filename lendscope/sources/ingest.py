@@ -66,6 +66,9 @@ EVENT_FEED_SCHEMA = StructType(
     ]
 )
 
+#: Shares of a day that different tasks may write.
+SLICES = 16
+
 EVENT_ACTIONS = ("supply", "withdraw", "borrow", "repay", "liquidation_call", "flash_loan")
 
 
@@ -130,6 +133,16 @@ def with_markers(rows: DataFrame, days: list[dt.date], actions: tuple[str, ...]
     return marked.unionByName(marks.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
 
 
+def spread(rows: DataFrame, partition_cols: tuple[str, ...]) -> DataFrame:
+    """``rows`` dealt to the writing tasks by partition and ``SLICES`` shares of each.
+
+    Spark sorts what a task writes by partition. A task that reads a well compressed
+    feed holds many millions of rows; after this, each sorts a small part of a few days.
+    """
+    share = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in partition_cols]), F.lit(SLICES))
+    return rows.repartition(*partition_cols, share)
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a landed or quarantine table."""
     return spark.read.parquet(path).where(~F.col("_marker")).drop("_marker")
@@ -157,7 +170,8 @@ def _land(
         good = part.where(F.col("_reason").isNull()).select(*good_cols)
         if prepare_good is not None:
             good = prepare_good(good, chunk)
-        replace_days(with_markers(good, chunk, EVENT_ACTIONS if "action" in partition_cols else ()), landed_path, partition_cols)
+        marked = with_markers(good, chunk, EVENT_ACTIONS if "action" in partition_cols else ())
+        replace_days(spread(marked, partition_cols), landed_path, partition_cols)
 
 
 def ingest_balance_feed(

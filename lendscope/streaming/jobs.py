@@ -15,6 +15,7 @@ from lendscope.plans.emode import ORDER
 from lendscope.plans.health import health_bands_over_time, health_factors, weighted_totals
 from lendscope.plans.positions import position_values
 from lendscope.plans.store import read_if_exists, replace_days
+from lendscope.sources.ingest import spread
 from lendscope.sources.tables import balances_from_raw, emode_from_raw, events_from_raw
 from lendscope.streaming.common import latest_rows, run_available, write_batch
 
@@ -150,7 +151,7 @@ def stream_health_bands(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Rows are staged by day; the days of the batch go to a small table of
         # days seen, so finding the newest day never reads the staged rows.
-        batch.write.mode("overwrite").partitionBy("day").parquet(f"{staging}/batch_id={batch_id}")
+        spread(batch, ("day",)).write.mode("overwrite").partitionBy("day").parquet(f"{staging}/batch_id={batch_id}")
         write_batch(batch.select("day").distinct(), batch_id, seen)
         # Only the newest day waits for a later one.
         waiting = newest_day(F.col("batch_id") < batch_id)

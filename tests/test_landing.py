@@ -82,3 +82,18 @@ def test_landing_a_named_day_again_replaces_it(spark, sf001):
     assert read_landed(spark, quarantine_path).count() == raw.count()
     ingest_balance_feed(spark, raw, landed_path, quarantine_path, days=[day])
     assert read_landed(spark, quarantine_path).count() == 0
+
+
+def test_a_day_read_by_one_task_is_written_by_several(spark, sf001):
+    """A task sorts what it writes, so none may hold all that another has read."""
+    day = dt.date(2025, 5, 1)
+    raw = Tables.at(spark, sf001).raw("user_balances").where(F.col("day") == day).coalesce(1)
+    landed_path, quarantine_path = _paths(spark, "test_spread")
+    # Without this, Spark merges the small parts of a small table.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landed = ingest_balance_feed(spark, raw, landed_path, quarantine_path, days=[day])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = [r["count"] for r in landed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == raw.count() and max(rows) < 0.75 * sum(rows)
