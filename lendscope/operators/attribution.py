@@ -21,7 +21,11 @@ def item_sums(rows: DataFrame, keys: Sequence[str], item: str, weight: str, amou
     """Per group and item: non-NULL sums of ``weight`` and ``amount``, NULL flags, the
     number of rows, and the group totals ``_wtotal`` and ``_atotal`` (NULLs count as 0)."""
     keys = list(keys)
-    per_item = rows.groupBy(*keys, item).agg(
+    # One shuffle by group serves the sums per item and per group. What both hold adds up in
+    # a task, so its partitions are all kept, not merged into larger ones.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = rows.select(*keys, item, weight, amount).repartition(tasks, *keys)
+    per_item = together.groupBy(*keys, item).agg(
         F.coalesce(F.sum(weight), F.lit(0.0)).alias("_wsum"),
         F.max(F.col(weight).isNull()).alias("_wnull"),
         F.coalesce(F.sum(amount), F.lit(0.0)).alias("_asum"),

@@ -182,3 +182,11 @@ def test_exact_cuts_do_not_depend_on_reused_shuffles(spark):
             spark.conf.set(name, value)
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * abs(want[k]) for k in want)
+
+
+def test_item_sums_shuffle_once(spark):
+    rows = spark.range(100).selectExpr("id % 7 as account", "id % 3 as item", "1.0d as held", "2.0d as owed")
+    sums = item_sums(rows, ["account"], "item", "held", "owed")
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r["_rows"] * 1.0, r["_rows"] * 2.0) == (r["_wsum"], r["_asum"]) for r in sums.collect()} == {True}
+    assert {(r["account"], r["_wtotal"]) for r in sums.collect()} == {(a, 15.0 if a < 2 else 14.0) for a in range(7)}
