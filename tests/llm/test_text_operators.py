@@ -173,6 +173,23 @@ def test_training_reads_every_word(spark):
     assert rows[0] > rows[1] + 0.5
 
 
+def test_texts_pass_the_network_together_and_score_as_alone():
+    draw = np.random.default_rng(4)
+    codes = pseudo_likelihood.OWN + pseudo_likelihood.FIRST * pseudo_likelihood.SECOND
+    texts = [draw.integers(1, codes, n).astype(np.uint16) for n in draw.integers(0, 40, 900)]
+    together = list(pseudo_likelihood.batches(texts))
+    assert len(together) <= sum(map(len, texts)) // pseudo_likelihood.BATCH + 1
+    parameters = pseudo_likelihood.initial_parameters()
+    found, alone = (
+        np.concatenate([pseudo_likelihood.log_probabilities(parameters, *pseudo_likelihood.examples(x)) for x in lists])
+        for lists in (together, [[text] for text in texts])
+    )
+    assert len(found) == sum(map(len, texts)) and np.allclose(found, alone, atol=1e-5)
+    # Odds too small for a float still have a logarithm.
+    parameters[2][0, 5] = -200
+    assert -210 < pseudo_likelihood.log_probabilities(parameters, *pseudo_likelihood.examples([np.full(3, 5, np.uint16)])).max() < -190
+
+
 def test_licence_notices_with_changes_are_found(spark):
     mit = dict((len(t), t) for n, t in license_scan.TEMPLATES if n == "MIT")
     whole = mit[max(mit)]
